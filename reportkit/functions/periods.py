@@ -8,7 +8,7 @@ annual figure goes on period ``<start>July``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportkit.functions.text import strip_ws
@@ -23,7 +23,7 @@ PERIOD_PATTERN = (
     r"|S[1-2]"
     r"|W(0?[1-9]|[1-4][0-9]|5[0-3])"
     r"|BiW(0?[1-9]|1[0-9]|2[0-9])"
-    r")$"
+    r")\z"
 )
 
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
@@ -74,31 +74,36 @@ def period_bounds(col: Column | str) -> tuple[Column, Column]:
 
     ISO weeks run Monday to Sunday; week 1 is the week holding 4 January.
     A bi-week n covers ISO weeks 2n-1 and 2n, both of which must exist.
+    The end is expressed over the start, so callers that want compact code
+    should materialize the start first (see :func:`period_days_of`).
     """
     p = F.col(col) if isinstance(col, str) else col
-    year = F.substring(p, 1, 4).cast("int")
+    year = F.substring(p, 1, 4).try_cast("int")
     rest = F.substring(p, 5, 100)
+    jan1 = F.make_date(year, F.lit(1), F.lit(1))
     week1 = _iso_week1_monday(year)
     weeks_in_year = F.datediff(_iso_week1_monday(year + 1), week1) / 7
-    n1 = F.substring(rest, 2, 10).cast("int")
-    n3 = F.substring(rest, 4, 10).cast("int")
+    n1 = F.substring(rest, 2, 10).try_cast("int")
+    n3 = F.substring(rest, 4, 10).try_cast("int")
     month_first = F.try_to_date(F.concat(p, F.lit("01")), "yyyyMMdd")
     start = (
-        F.when(rest == "", F.make_date(year, F.lit(1), F.lit(1)))
+        F.when(rest == "", jan1)
         .when(F.regexp_like(rest, F.lit("^[0-9]{2}$")), month_first)
         .when(F.regexp_like(rest, F.lit("^[0-9]{4}$")), F.try_to_date(p, "yyyyMMdd"))
-        .when(rest.startswith("Q"), F.make_date(year, (n1 - 1) * 3 + 1, F.lit(1)))
-        .when(rest.startswith("S"), F.make_date(year, (n1 - 1) * 6 + 1, F.lit(1)))
+        .when(rest.startswith("Q"), F.add_months(jan1, (n1 - 1) * 3))
+        .when(rest.startswith("S"), F.add_months(jan1, (n1 - 1) * 6))
         .when(rest.startswith("W"), F.when(n1 <= weeks_in_year, F.date_add(week1, (n1 - 1) * 7)))
         .when(rest.startswith("BiW"), F.when(n3 * 2 <= weeks_in_year, F.date_add(week1, (n3 * 2 - 2) * 7)))
     )
-    end = (
-        F.when(rest == "", F.make_date(year, F.lit(12), F.lit(31)))
-        .when(F.regexp_like(rest, F.lit("^[0-9]{2}$")), F.last_day(month_first))
-        .when(rest.startswith("Q"), F.last_day(F.make_date(year, n1 * 3, F.lit(1))))
-        .when(rest.startswith("S"), F.last_day(F.make_date(year, n1 * 6, F.lit(1))))
-        .when(rest.startswith("W"), F.date_add(start, 6))
-        .when(rest.startswith("BiW"), F.date_add(start, 13))
-        .otherwise(start)
-    )
-    return start, end
+    months = F.when(rest == "", 12).when(F.regexp_like(rest, F.lit("^[0-9]{2}$")), 1).when(rest.startswith("Q"), 3).when(rest.startswith("S"), 6)
+    days = F.when(rest.startswith("W"), 6).when(rest.startswith("BiW"), 13).otherwise(0)
+    return start, (months, days)
+
+
+def period_days_of(periods: DataFrame, col: str = "period") -> DataFrame:
+    """Each distinct period code of ``periods`` with every calendar day it covers."""
+    start, (months, days) = period_bounds(col)
+    bounded = periods.select(col, start.alias("start"), months.alias("months"), days.alias("days"))
+    bounded = bounded.filter(F.col("start").isNotNull())
+    end = F.when(F.col("months").isNotNull(), F.date_sub(F.add_months("start", F.col("months")), 1)).otherwise(F.date_add("start", F.col("days")))
+    return bounded.select(col, F.explode(F.sequence("start", end)).alias("day"))

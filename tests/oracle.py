@@ -39,12 +39,12 @@ def _norm(v):
         return _norm(v.item())
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -96,7 +96,7 @@ def assert_same(df, sql: str, base_dir: str, json_cols: tuple[str, ...] = ()) ->
         sa, sb = set(a), set(b)
         only_s = [r for r in a if r not in sb][:5]
         only_d = [r for r in b if r not in sa][:5]
-        raise AssertionError(f"{len(a)} spark rows vs {len(b)} sql rows\nonly spark: {only_s}\nonly sql: {only_d}")
+        raise AssertionError(f"{len(a)} spark rows vs {len(b)} sql rows\nonly spark: {str(only_s)[:1500]}\nonly sql: {str(only_d)[:1500]}")
     return len(a)
 
 
