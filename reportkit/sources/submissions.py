@@ -42,6 +42,12 @@ def wrap_body(body: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARKER}"]')))
 
 
+def unwrap_value(wrapped: Column) -> Column:
+    """The single JSON value of a wrapped parse, or NULL when text trails it or it is invalid."""
+    ended = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER)) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(ended, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def unwrap_body(wrapped: Column) -> tuple[Column, Column]:
     """(document variant or NULL, well_formed flag) from a wrapped parse."""
     doc = F.try_variant_get(wrapped, "$[0]", "variant")
