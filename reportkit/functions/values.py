@@ -50,3 +50,35 @@ def render_variant(v: Column) -> tuple[Column, Column]:
         .otherwise(F.lit(""))
     )
     return json_type, value
+
+
+def _strip_zeros_sql(s: str) -> str:
+    return f"CASE WHEN {s} LIKE '%.%' THEN regexp_replace({s}, '\\\\.?0+$', '') ELSE {s} END"
+
+
+def json_kind_sql(x: str) -> str:
+    """SQL text of the JSON type name of variant expression ``x`` (NULL when absent)."""
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN is_variant_null({x}) THEN 'null' "
+        f"WHEN try_variant_get({x}, '$', 'map<string,variant>') IS NOT NULL THEN 'object' "
+        f"WHEN try_variant_get({x}, '$', 'array<variant>') IS NOT NULL THEN 'array' "
+        f"WHEN schema_of_variant({x}) = 'STRING' THEN 'string' WHEN schema_of_variant({x}) = 'BOOLEAN' THEN 'boolean' ELSE 'number' END"
+    )
+
+
+def render_text_sql(x: str) -> str:
+    """SQL text rendering variant ``x`` as a value string.
+
+    Strings unchanged; numbers as plain decimals without exponent or trailing
+    zeros; booleans 'true'/'false'; JSON null as ''; objects and arrays as
+    their JSON text. Built as one SQL expression so large rule sets compile
+    into compact plans.
+    """
+    exact = _strip_zeros_sql(f"cast(try_variant_get({x}, '$', 'decimal(38,18)') AS string)")
+    whole = _strip_zeros_sql(f"cast(try_variant_get({x}, '$', 'decimal(38,0)') AS string)")
+    number = f"CASE WHEN to_json({x}) RLIKE '[eE]' THEN coalesce({exact}, {whole}, to_json({x})) ELSE {_strip_zeros_sql(f'to_json({x})')} END"
+    kind = json_kind_sql(x)
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN ({kind}) = 'null' THEN '' WHEN ({kind}) IN ('object', 'array') THEN to_json({x}) "
+        f"WHEN ({kind}) = 'string' THEN try_variant_get({x}, '$', 'string') WHEN ({kind}) = 'boolean' THEN to_json({x}) ELSE {number} END"
+    )
