@@ -45,7 +45,7 @@ def parse_geometry(df: DataFrame, col: str = "geometry") -> DataFrame:
 def geometry_json(df: DataFrame) -> Column:
     """GeoJSON text of a parsed geometry (2-D positions, outer rings only)."""
     coords_point = F.to_json(F.struct(F.col("geometry_type").alias("type"), F.col("point").alias("coordinates")))
-    coords_poly = F.to_json(F.struct(F.col("geometry_type").alias("type"), F.col("rings")[0].alias("coordinates")))
+    coords_poly = F.to_json(F.struct(F.col("geometry_type").alias("type"), F.col("rings").alias("coordinates")))
     coords_multi = F.to_json(F.struct(F.col("geometry_type").alias("type"), F.transform("rings", lambda r: F.array(r)).alias("coordinates")))
     return (
         F.when(F.col("geometry_type") == "Point", coords_point)
