@@ -114,16 +114,16 @@ def attach_combos(combos: DataFrame) -> DataFrame:
     with '' option and combo, and indicator measures get '' for all three.
     """
     spark = combos.sparkSession
+    # Outturn measures fall back to the 'default' combo; indicator measures have no fallback key.
     measures = spark.createDataFrame(
-        [("outturn", m) for m in OUTTURN_MEASURES] + [("indicator", m) for m in INDICATOR_MEASURES],
-        "family string, measure string",
+        [("outturn", m, "default") for m in OUTTURN_MEASURES] + [("indicator", m, None) for m in INDICATOR_MEASURES],
+        "family string, measure string, fallback_key string",
     )
     usable = combos.filter(F.coalesce(F.col("uid"), F.lit("")) != "").select(
         F.col("key").alias("measure"), F.col("uid").alias("c_uid"), F.col("option").alias("c_option"), F.col("combo").alias("c_combo")
     )
-    # The 'default' uid is the fallback of the outturn family only.
-    default_uid = combos.filter(F.col("key") == "default").select(F.lit("outturn").alias("family"), F.col("uid").alias("d_uid"))
-    joined = measures.join(F.broadcast(usable), "measure", "left").join(F.broadcast(default_uid), "family", "left")
+    default_uid = combos.select(F.col("key").alias("fallback_key"), F.col("uid").alias("d_uid"))
+    joined = measures.join(F.broadcast(usable), "measure", "left").join(F.broadcast(default_uid), "fallback_key", "left")
     fallback_uid = F.when(F.col("family") == "outturn", F.coalesce(F.col("d_uid"), F.lit(""))).otherwise(F.lit(""))
     hit = F.col("c_uid").isNotNull()
     return joined.select(

@@ -163,8 +163,9 @@ def copy_status(requests: DataFrame) -> DataFrame:
 def request_dispatch(requests: DataFrame, servers: DataFrame) -> DataFrame:
     """Whether each routed request may be sent now, with the checks that decide it."""
     df = with_destination(requests, servers)
-    deps = dependency_status(requests).select(F.col("id").alias("_id"), "dependency_status")
-    df = df.join(deps, df["id"] == deps["_id"], "left")
+    target = requests.select(F.col("id").alias("_dep_id"), F.col("status").alias("_dep_status"))
+    df = df.join(target, df["depends_on"] == target["_dep_id"], "left")
+    df = df.withColumn("dependency_status", F.when(F.col("depends_on").isNull(), F.lit("")).otherwise(F.col("_dep_status")))
     df = copy_statuses(df)
     allowed = allowed_check()
     in_window = window_check(df)

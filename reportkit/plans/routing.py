@@ -107,6 +107,23 @@ def request_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.request_dispatch(read_table(spark, base_dir, "requests"), read_table(spark, base_dir, "servers"))
 
 
+REQUEST_DISPATCH_SQL = """
+WITH base AS (
+  SELECT r.id, r.status, r.cc_servers, r.cc_servers_status, s.id AS sid, s.suspended,
+    CASE WHEN s.id IS NOT NULL AND s.allowed_sources IS NOT NULL THEN list_contains(s.allowed_sources, r.source) END AS allowed,
+    CASE WHEN s.id IS NOT NULL THEN s.start_submission_period <= hour(r.created) AND hour(r.created) <= s.end_submission_period END AS in_window,
+    CASE WHEN r.depends_on IS NULL THEN '' ELSE d.status END AS dependency_status
+  FROM requests r LEFT JOIN servers s ON s.id = r.destination LEFT JOIN requests d ON d.id = r.depends_on
+)
+SELECT id, allowed, in_window, dependency_status,
+  list_filter(cc_servers, lambda c: coalesce(left(json_extract_string(cc_servers_status, '$."' || c || '".statusCode'), 1) IN ('4', '5')
+    OR json_extract_string(cc_servers_status, '$."' || c || '".status') = '', false)) AS failed_copies,
+  coalesce(status = 'ready' AND sid IS NOT NULL AND NOT coalesce(suspended, false) AND coalesce(allowed, true) AND coalesce(in_window, false)
+    AND dependency_status IN ('', 'completed'), false) AS send
+FROM base
+"""
+
+
 def match_cron_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each request tagged with the servers whose cron schedule matches its creation minute."""
     hits, _ = R.match_cron_windows(read_table(spark, base_dir, "requests"), read_table(spark, base_dir, "servers"))

@@ -26,6 +26,7 @@ CASES = [
     (RP.dependency_status, RP.DEPENDENCY_STATUS_SQL),
     (RP.in_submission_window, RP.IN_SUBMISSION_WINDOW_SQL),
     (RP.check_allowed_sources, RP.CHECK_ALLOWED_SOURCES_SQL),
+    (RP.request_dispatch, RP.REQUEST_DISPATCH_SQL),
 ]
 
 
