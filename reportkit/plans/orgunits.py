@@ -146,3 +146,20 @@ def apply_patches(spark: SparkSession, base_dir: str) -> DataFrame:
 def diff_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Investment statistics of each project added, changed or removed between consecutive fetches."""
     return C.diff_snapshots(read_table(spark, base_dir, "projects"))
+
+
+def run_export_org_metadata(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Write units in the destination's metadata shape, with levels, groups and attributes alongside."""
+    units = read_table(spark, base_dir, "org_units")
+    loaded = O.load_check(units).filter("loaded")
+    export_org_metadata(spark, base_dir).write.json(f"{out_dir}/organisationUnits")
+    loaded.select(F.col("hierarchylevel").alias("level")).distinct().select("level", F.concat(F.lit("Level "), F.col("level").cast("string")).alias("name")).write.json(
+        f"{out_dir}/organisationUnitLevels"
+    )
+    # Group membership stays a flat table: a group may hold a large share of all units.
+    members = loaded.select(F.col("uid").alias("unit"), F.explode("groups").alias("g")).select(F.col("g.uid").alias("group"), F.col("g.name").alias("name"), "unit")
+    members.select("group", "name").distinct().write.json(f"{out_dir}/organisationUnitGroups")
+    members.select("group", "unit").distinct().write.json(f"{out_dir}/organisationUnitGroupMembers")
+    keys = loaded.select(F.explode(F.json_object_keys(F.col("attributevalues"))).alias("attribute")).distinct()
+    keys.write.json(f"{out_dir}/attributes")
+    return {"units": spark.read.json(f"{out_dir}/organisationUnits").count()}

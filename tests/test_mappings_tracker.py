@@ -127,3 +127,12 @@ def test_value_types(spark, value_type, value, ok):
 
     got = spark.range(1).select(T.type_valid(F.lit(value), F.lit(value_type)).alias("v")).first().v
     assert got is ok
+
+
+def test_rule_facts_agree_with_dataframe_version(spark):
+    for scale in ("sf0.001", "odd"):
+        rules = spark.read.parquet(f"{data_dir(scale)}/tracker_rules.parquet")
+        want = sorted((r.field, r.default_value, r.blocks, r.scope) for r in T.fill_mandatory_defaults(rules).collect())
+        got = sorted((d["field"], d["default_value"], d["blocks"], d["scope"]) for d in T.default_rows(T.collect_rules(rules)))
+        assert got == want
+        assert T.mandatory_attributes(T.collect_rules(rules)) == sorted(r.field for r in T.mandatory_set(T.distinct_rules(rules)).collect())
