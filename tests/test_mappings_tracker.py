@@ -136,3 +136,19 @@ def test_rule_facts_agree_with_dataframe_version(spark):
         got = sorted((d["field"], d["default_value"], d["blocks"], d["scope"]) for d in T.default_rows(T.collect_rules(rules)))
         assert got == want
         assert T.mandatory_attributes(T.collect_rules(rules)) == sorted(r.field for r in T.mandatory_set(T.distinct_rules(rules)).collect())
+
+
+def test_extract_responses_with_and_without_wrapper(spark, scratch):
+    import json
+    import os
+
+    from reportkit.sources.extracts import read_budget_extracts
+
+    # Two made-up landed responses: a bare list and one wrapped in data.rows, with an unknown field.
+    os.makedirs(f"{scratch}/landed")
+    with open(f"{scratch}/landed/fy2024.json", "w") as f:
+        json.dump([{"Fiscal_Year": "2024-2025", "Vote_Code": "V1", "Q1Release": 10.5, "Unknown": 1}, {"Fiscal_Year": None, "Vote_Code": "V2"}], f)
+    with open(f"{scratch}/landed/fy2025.json", "w") as f:
+        json.dump({"data": {"rows": [{"Fiscal_Year": "2025-2026", "Vote_Code": "V3", "ApprovedBudget": 7}]}}, f)
+    rows = sorted((r.Vote_Code, r.Fiscal_Year, r.Q1Release, r.ApprovedBudget) for r in read_budget_extracts(spark, f"{scratch}/landed").collect())
+    assert rows == [("V1", "2024-2025", 10.5, None), ("V2", None, None, None), ("V3", "2025-2026", None, 7.0)]
