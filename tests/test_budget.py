@@ -1,4 +1,4 @@
-"""Budget and indicator sync against reference SQL and hand-worked cases."""
+"""Budget and indicator sync against plain SQL and hand-worked cases."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, scale, query, sql):
+def test_matches_sql(spark, scale, query, sql):
     base = data_dir(scale)
     assert_same(query(spark, base), sql, base, json_cols=("comment",))
 

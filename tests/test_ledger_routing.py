@@ -1,4 +1,4 @@
-"""Ledger and routed-request jobs against reference SQL, hand-worked cases and brute force."""
+"""Ledger and routed-request jobs against plain SQL, hand-worked cases and brute force."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, scale, query, sql):
+def test_matches_sql(spark, scale, query, sql):
     base = data_dir(scale)
     assert_same(query(spark, base), sql, base)
 

@@ -1,4 +1,4 @@
-"""Mapping files, mapping store and project sync: reference SQL, round trips and worked cases."""
+"""Mapping files, mapping store and project sync: plain SQL, round trips and worked cases."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, scale, query, sql):
+def test_matches_sql(spark, scale, query, sql):
     base = data_dir(scale)
     assert_same(query(spark, base), sql, base)
 

@@ -1,4 +1,4 @@
-"""Organisation-unit jobs against reference SQL and brute-force tree walks and geometry."""
+"""Organisation-unit jobs against plain SQL and brute-force tree walks and geometry."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, scale, query, sql):
+def test_matches_sql(spark, scale, query, sql):
     base = data_dir(scale)
     assert_same(query(spark, base), sql, base)
 
