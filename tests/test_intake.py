@@ -104,3 +104,24 @@ def test_period_days_against_calendar(spark):
     for p in periods:
         want = _iso_days(p)
         assert sorted(got.get(p, [])) == (want or []), p
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from oracle import normalise
+
+    from reportkit.operators import ledger as L
+    from reportkit.operators.sync import sync_outturns
+
+    base = data_dir("odd")
+    subs = spark.read.parquet(f"{base}/submissions.parquet")
+    maps = spark.read.parquet(f"{base}/mappings.parquet")
+    combos = spark.read.parquet(f"{base}/combos.parquet")
+    outturns = spark.read.parquet(f"{base}/outturns.parquet")
+    log = spark.read.parquet(f"{base}/delivery_log.parquet")
+
+    def rows(df):
+        return normalise([tuple(r) for r in df.collect()])
+
+    assert rows(I.accepted_values(subs, maps)[0]) == rows(I.accepted_values(subs.repartition(7), maps.repartition(3))[0])
+    assert rows(sync_outturns(outturns, maps, combos)[0]) == rows(sync_outturns(outturns.repartition(5), maps, combos)[0])
+    assert rows(L.submission_state(log)) == rows(L.submission_state(log.repartition(6).sortWithinPartitions("event_time", ascending=False)))
