@@ -107,3 +107,24 @@ def period_days_of(periods: DataFrame, col: str = "period") -> DataFrame:
     bounded = bounded.filter(F.col("start").isNotNull())
     end = F.when(F.col("months").isNotNull(), F.date_sub(F.add_months("start", F.col("months")), 1)).otherwise(F.date_add("start", F.col("days")))
     return bounded.select(col, F.explode(F.sequence("start", end)).alias("day"))
+
+
+def expand_days(df: DataFrame, start_col: str, end_col: str, name: str = "day") -> DataFrame:
+    """One row per calendar day of the inclusive range [start, end] of each row.
+
+    Text bounds are read strictly as yyyy-MM-dd; an unparsable bound or a
+    start after the end gives no rows (``sequence`` would count down).
+    """
+    start = F.try_to_date(F.col(start_col).cast("string"), "yyyy-MM-dd")
+    end = F.try_to_date(F.col(end_col).cast("string"), "yyyy-MM-dd")
+    ok = start.isNotNull() & end.isNotNull() & (start <= end)
+    return df.withColumn(name, F.explode(F.when(ok, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))))
+
+
+def last_days(df: DataFrame, n: int, end_col: str, name: str = "day") -> DataFrame:
+    """One row per day of the ``n`` days ending on (and including) each row's ``end_col`` date."""
+    if n < 1:
+        return df.withColumn(name, F.lit(None).cast("date")).limit(0)
+    end = F.try_to_date(F.col(end_col).cast("string"), "yyyy-MM-dd")
+    days = F.when(end.isNotNull(), F.sequence(F.date_sub(end, n - 1), end)).otherwise(F.array().cast("array<date>"))
+    return df.withColumn(name, F.explode(days))

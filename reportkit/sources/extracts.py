@@ -1,6 +1,7 @@
 """Landed budget extract responses.
 
-Upstream responses land as JSON files, one per fiscal year: either a bare
+Upstream responses land as JSON files, one per fiscal year (outturns) or
+per query (indicator projections): either a bare
 list of row objects or the list wrapped as ``{"data": {"rows": [...]}}``.
 Both forms are read with one explicit schema; fields the model lacks are
 dropped and JSON nulls stay NULL. Each file is one task (multi-line JSON is
@@ -41,12 +42,52 @@ AMOUNT_FIELDS = [
 ]
 
 OUTTURN_ROW = T.StructType([T.StructField(f, T.StringType()) for f in TEXT_FIELDS] + [T.StructField(f, T.DoubleType()) for f in AMOUNT_FIELDS])
-RESPONSE = T.StructType([*OUTTURN_ROW.fields, T.StructField("data", T.StructType([T.StructField("rows", T.ArrayType(OUTTURN_ROW))]))])
 
+# Indicator projection rows: every field is text.
+INDICATOR_FIELDS = [
+    "Fiscal_Year",
+    "Vote_Code",
+    "Vote_Name",
+    "Programme_Code",
+    "Programme_Name",
+    "Department_Code",
+    "Department_Name",
+    "Budget_Output_Code",
+    "Budget_Output_Description",
+    "Target_Y1",
+    "PIAP_Output_Code",
+    "PIAP_Output_Description",
+    "PIAP_Output_Indicator_Code",
+    "PIAP_Output_Indicator_Name",
+    "Q1_Actual_Target",
+    "Q1_Reason_For_Variation",
+    "Q2_Actual_Target",
+    "Q2_Reason_For_Variation",
+    "Q2_Cum_Performance",
+    "Q3_Actual_Target",
+    "Q3_Reason_For_Variation",
+    "Q3_Cum_Performance",
+    "Q4_Actual_Target",
+    "Q4_Reason_For_Variation",
+    "Q4_Cum_Performance",
+]
+INDICATOR_ROW = T.StructType([T.StructField(f, T.StringType()) for f in INDICATOR_FIELDS])
 
-def read_budget_extracts(spark: SparkSession, path: str) -> DataFrame:
-    """Outturn rows of every landed response under ``path``, with or without the data wrapper."""
-    raw = spark.read.schema(RESPONSE).option("multiLine", "true").json(path)
-    bare = raw.filter(F.col("data").isNull()).select(*[f.name for f in OUTTURN_ROW.fields])
+
+def read_extract_responses(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
+    """Rows of every landed response under ``path``, bare lists or ``{"data": {"rows": [...]}}``."""
+    response = T.StructType([*row_schema.fields, T.StructField("data", T.StructType([T.StructField("rows", T.ArrayType(row_schema))]))])
+    raw = spark.read.schema(response).option("multiLine", "true").json(path)
+    bare = raw.filter(F.col("data").isNull()).select(*[f.name for f in row_schema.fields])
     wrapped = raw.filter(F.col("data").isNotNull()).select(F.inline("data.rows"))
     return bare.unionByName(wrapped)
+
+
+def read_budget_extracts(spark: SparkSession, path: str) -> DataFrame:
+    """Outturn rows of every landed response under ``path``, with or without the data wrapper."""
+    return read_extract_responses(spark, path, OUTTURN_ROW)
+
+
+def read_indicator_extracts(spark: SparkSession, path: str) -> DataFrame:
+    """Indicator projection rows of every landed response under ``path``."""
+    return read_extract_responses(spark, path, INDICATOR_ROW)

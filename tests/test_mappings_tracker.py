@@ -152,3 +152,32 @@ def test_extract_responses_with_and_without_wrapper(spark, scratch):
         json.dump({"data": {"rows": [{"Fiscal_Year": "2025-2026", "Vote_Code": "V3", "ApprovedBudget": 7}]}}, f)
     rows = sorted((r.Vote_Code, r.Fiscal_Year, r.Q1Release, r.ApprovedBudget) for r in read_budget_extracts(spark, f"{scratch}/landed").collect())
     assert rows == [("V1", "2024-2025", 10.5, None), ("V2", None, None, None), ("V3", "2025-2026", None, 7.0)]
+
+
+def test_landed_projects_keep_the_model_only(spark, scratch):
+    import json
+    import os
+
+    from reportkit.sources.projects import read_projects
+
+    os.makedirs(f"{scratch}/projects")
+    # A made-up landed fetch: one project with a field outside the model and nested details.
+    doc = [{"id": 7, "name": "Road", "unknown": 1, "project_organization": {"code": "A", "parent": {"code": "DIST1"}},
+            "current_project_detail": {"outputs": [{"name": "a"}], "investment_stats": "{\"cost\": 1}", "extra": [1]}}]
+    with open(f"{scratch}/projects/fetch.json", "w") as f:
+        json.dump(doc, f)
+    row = read_projects(spark, f"{scratch}/projects", "2024-01-01T00:00:00Z").first()
+    assert row.id == 7 and row.project_organization.parent.code == "DIST1" and "unknown" not in row.asDict()
+    assert row.current_project_detail.outputs[0].name == "a" and row.fetched_at is not None
+
+
+def test_day_ranges(spark):
+    import datetime as dt
+
+    from reportkit.functions.periods import expand_days, last_days
+
+    df = spark.createDataFrame([(1, "2024-02-27", "2024-03-01"), (2, "2024-03-02", "2024-03-01"), (3, "x", "2024-03-01"), (4, "2024-01-01", "2024-01-01")], "k int, a string, b string")
+    got = sorted((r.k, r.day) for r in expand_days(df, "a", "b").collect())
+    assert got == [(1, dt.date(2024, 2, 27)), (1, dt.date(2024, 2, 28)), (1, dt.date(2024, 2, 29)), (1, dt.date(2024, 3, 1)), (4, dt.date(2024, 1, 1))]
+    last = sorted(r.day for r in last_days(df.filter("k = 1"), 3, "b").collect())
+    assert last == [dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
