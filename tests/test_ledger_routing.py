@@ -128,3 +128,17 @@ def test_cron_matches_brute_force(spark):
     want = {(i, sid) for i, ts in enumerate(stamps) for sid, rule in rules if _cron_matches(rule, ts)}
     assert got == want
     assert (0, 98) in got and (1, 98) not in got
+
+
+def test_tracker_replies_are_flattened(spark):
+    from reportkit.operators import ledger as L
+
+    # Made-up ledger events carrying one tracker reply, one aggregate reply and one broken reply.
+    tracker = {"status": "OK", "responseType": "ImportReport", "stats": {"created": 2, "updated": 1, "deleted": 0, "ignored": 0}, "conflicts": [{"object": "a", "value": "b"}]}
+    aggregate = {"status": "SUCCESS", "importCount": {"imported": 1, "updated": 0, "ignored": 0, "deleted": 0}}
+    rows = [(1, 10, "update", json.dumps(tracker)), (2, 10, "update", json.dumps(aggregate)), (3, 11, "update", "<html>"), (1, 10, "update", json.dumps(tracker))]
+    log = spark.createDataFrame(rows, "event_id bigint, submission_id bigint, event string, response string")
+    got = [tuple(r) for r in L.tracker_import_summaries(log).collect()]
+    assert len(got) == 1 and got[0][:7] == (1, 10, "OK", 2, 1, 0, 0)
+    agg = L.import_summaries(log).collect()
+    assert [(r.event_id, r.imported) for r in agg] == [(2, 1)]
