@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reportkit.operators import ledger as L
 from reportkit.operators.ordering import with_position
+from reportkit.session import checkpoint_root
 from reportkit.sources.tables import read_table
 
 # Current state per submission, in SQL: latest non-null field by (event_time, event_id).
@@ -66,9 +67,13 @@ def sort_page(spark: SparkSession, base_dir: str, status: str = "failed", page:
     """One page of submissions with a status, newest first (NULL times first), with total and page count.
 
     The page is a top-k: each partition keeps at most ``page * size`` rows.
+    The ledger is folded once; its matching rows are checkpointed to the
+    session's checkpoint folder and both counted and paged from there.
     """
     state = L.submission_state(read_table(spark, base_dir, "delivery_log"))
-    hits = state.filter(F.col("status") == status)
+    # Fold the ledger once: the matching rows are checkpointed, then counted and paged.
+    checkpoint_root(spark)
+    hits = state.filter(F.col("status") == status).checkpoint(eager=True)
     total = hits.count()
     pages = -(-total // size)
     order = [F.col("submitted_at").desc_nulls_first(), F.col("submission_id").desc()]
