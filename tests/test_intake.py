@@ -21,6 +21,7 @@ CASES = [
     (P.build_value_sets, P.BUILD_VALUE_SETS_SQL),
     (P.unmapped_codes, P.UNMAPPED_CODES_SQL),
     (P.batch_rows, P.BATCH_ROWS_SQL),
+    (P.reporting_completeness, P.REPORTING_COMPLETENESS_SQL),
 ]
 
 
