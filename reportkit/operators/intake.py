@@ -8,7 +8,7 @@ by submission_id, which is evenly spread.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportkit.functions.columns import materialize
@@ -16,6 +16,7 @@ from reportkit.functions.periods import PERIOD_PATTERN, period_days_of
 from reportkit.functions.values import render_variant
 from reportkit.operators.joins import bounded_broadcast
 from reportkit.operators.mapping import report_code_lookup
+from reportkit.operators.ordering import batch_numbers
 from reportkit.sources.submissions import data_values, field, json_kind, parse_submissions, string_field
 
 # Identifier of an org unit or data set: a letter then ten letters or digits.
@@ -155,6 +156,9 @@ def period_days(submissions: DataFrame) -> DataFrame:
 
 
 def batch_values(values: DataFrame, size: int = 50, group: str = "submission_id", order: str = "code") -> DataFrame:
-    """Number consecutive batches of at most ``size`` rows within each group, ordered by ``order``."""
-    w = Window.partitionBy(group).orderBy(F.col(order))
-    return values.withColumn("batch_no", (F.floor((F.row_number().over(w) - 1) / size) + 1).cast("int"))
+    """Number consecutive batches of at most ``size`` rows within each group, ordered by ``order``.
+
+    The window is partitioned by the group (one report), so no batch
+    numbering ever funnels more than one report's values through a task.
+    """
+    return batch_numbers(values, group, [F.col(order)], size)
