@@ -1,0 +1 @@
+"""Column expressions: periods and days, value rendering, UIDs, cron rules, document contracts."""

@@ -1,0 +1 @@
+"""DataFrame transformations: recoding, unpivots, validation, ledger folds, routing checks, tree walks."""
