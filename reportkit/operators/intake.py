@@ -115,25 +115,30 @@ def map_codes(submissions: DataFrame, mappings: DataFrame, source: str = "defaul
 
 
 def build_value_sets(submissions: DataFrame, mappings: DataFrame, complete_date: str) -> DataFrame:
-    """One data value set per valid submission, values sorted, empty when nothing maps."""
+    """One data value set per valid submission, values sorted, empty when nothing maps.
+
+    One pass: every key (``explode_outer`` keeps reports without keys) is
+    looked up, and a single aggregation by submission nests the mapped values
+    next to the report header.
+    """
     valid = valid_submissions(submissions)
-    values = explode_values(valid.select("submission_id", "values"))
-    mapped, _ = recode_values(values, mappings)
-    nested = mapped.groupBy("submission_id").agg(
-        F.sort_array(
-            F.collect_list(F.struct(F.col("data_element").alias("dataElement"), F.col("category_option_combo").alias("categoryOptionCombo"), F.col("value")))
-        ).alias("data_values")
+    keys = valid.select("submission_id", "data_set", "period", "org_unit", F.explode_outer("values").alias("code", "_v"))
+    _, value = render_variant(F.col("_v"))
+    keys = keys.withColumn("value", value).drop("_v")
+    lookup = report_code_lookup(mappings).withColumnRenamed("code", "_code")
+    joined = keys.join(bounded_broadcast(lookup), keys["code"] == F.col("_code"), "left")
+    entry = F.struct(F.col("data_element").alias("dataElement"), F.col("category_option_combo").alias("categoryOptionCombo"), F.col("value"))
+    nested = joined.groupBy("submission_id", "data_set", "period", "org_unit").agg(
+        F.sort_array(F.collect_list(F.when(F.col("mapping_id").isNotNull(), entry))).alias("data_values")
     )
-    sets = valid.select("submission_id", "data_set", "period", "org_unit").join(nested, "submission_id", "left")
-    data = F.coalesce(F.col("data_values"), F.array().cast("array<struct<dataElement:string,categoryOptionCombo:string,value:string>>"))
-    return sets.select(
+    return nested.select(
         "submission_id",
         "data_set",
         "period",
         "org_unit",
         F.to_date(F.lit(complete_date)).alias("complete_date"),
-        F.size(data).cast("int").alias("value_count"),
-        data.alias("data_values"),
+        F.size("data_values").cast("int").alias("value_count"),
+        "data_values",
     )
 
 
