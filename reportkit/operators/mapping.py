@@ -119,10 +119,12 @@ def attach_combos(combos: DataFrame) -> DataFrame:
         [("outturn", m, "default") for m in OUTTURN_MEASURES] + [("indicator", m, None) for m in INDICATOR_MEASURES],
         "family string, measure string, fallback_key string",
     )
-    usable = combos.filter(F.coalesce(F.col("uid"), F.lit("")) != "").select(
+    # Only the keys this flow uses are read, so both broadcast sides hold at most a few rows.
+    wanted = combos.filter(F.col("key").isin(*OUTTURN_MEASURES, *INDICATOR_MEASURES, "default"))
+    usable = wanted.filter(F.coalesce(F.col("uid"), F.lit("")) != "").select(
         F.col("key").alias("measure"), F.col("uid").alias("c_uid"), F.col("option").alias("c_option"), F.col("combo").alias("c_combo")
     )
-    default_uid = combos.select(F.col("key").alias("fallback_key"), F.col("uid").alias("d_uid"))
+    default_uid = wanted.filter(F.col("key") == "default").select(F.col("key").alias("fallback_key"), F.col("uid").alias("d_uid"))
     joined = measures.join(F.broadcast(usable), "measure", "left").join(F.broadcast(default_uid), "fallback_key", "left")
     fallback_uid = F.when(F.col("family") == "outturn", F.coalesce(F.col("d_uid"), F.lit(""))).otherwise(F.lit(""))
     hit = F.col("c_uid").isNotNull()

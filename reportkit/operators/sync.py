@@ -54,6 +54,7 @@ def sync_outturns(outturns: DataFrame, mappings: DataFrame, combos: DataFrame, i
     rejects = df.filter(F.col("reject_reason").isNotNull()).select(*outturns.columns, "reject_reason")
     cells = explode_outturns(df.filter(F.col("reject_reason").isNull()), ["org_unit", "data_element"])
     aoc = attach_combos(combos).filter(F.col("family") == "outturn").select("measure", F.col("uid").alias("attribute_option_combo"))
+    # At most one row per outturn measure (combo keys are unique): safe to broadcast.
     facts = cells.join(F.broadcast(aoc), "measure", "left").select(*FACT_COLUMNS)
     return facts, rejects
 
@@ -89,6 +90,7 @@ def sync_indicators(indicators: DataFrame, mappings: DataFrame, combos: DataFram
             F.col("option").alias("category_option"),
         )
     )
+    # At most two rows (actual and first-year target): safe to broadcast.
     facts = rows.join(F.broadcast(combo), "measure", "left").select(*INDICATOR_FACT_COLUMNS)
     return facts, rejects
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reportkit.operators import budget as B
 from reportkit.operators import mapping as M
+from reportkit.operators.joins import bounded_broadcast
 from reportkit.operators.sync import sync_indicators, sync_outturns, to_value_requests
 from reportkit.sources.tables import read_table
 
@@ -202,7 +203,7 @@ def map_codes_normalized(spark: SparkSession, base_dir: str, source: str = "indi
     except M.DuplicateMappingError:
         return empty
     keyed = codes.withColumn("_k", F.lower(F.regexp_replace("indicator_code", r"^\s+|\s+$", "")))
-    return keyed.join(F.broadcast(lookup), keyed["_k"] == lookup["key"], "left").select("indicator_code", "mapping_id", "data_element")
+    return keyed.join(bounded_broadcast(lookup), keyed["_k"] == lookup["key"], "left").select("indicator_code", "mapping_id", "data_element")
 
 
 MAP_CODES_NORMALIZED_SQL = """
