@@ -59,3 +59,12 @@ def test_mapping_and_request_jobs(spark, scratch):
     assert counts["inserted"] + counts["skipped"] == spark.read.parquet(f"{base}/mappings.parquet").count()
     removed = routing.run_purge_rows(spark, base, f"{scratch}/requests", ["B000000", "B000003"])
     assert removed + spark.read.parquet(f"{scratch}/requests").count() == spark.read.parquet(f"{base}/requests.parquet").count()
+
+
+def test_persisted_tables_read_back(spark, scratch):
+    from reportkit.plans import delivery
+
+    base = data_dir("odd")
+    got = {r.table_name: r.rows for r in delivery.persist_tables(spark, base, f"{scratch}/persisted").collect()}
+    for name in ("mappings", "delivery_log", "requests", "org_units"):
+        assert got[name] == spark.read.parquet(f"{base}/{name}.parquet").count()
