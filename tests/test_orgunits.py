@@ -179,3 +179,26 @@ def test_diff_snapshots_examples(spark):
     df = df.selectExpr("id", "CAST(fetched_at AS timestamp) AS fetched_at", "current_project_detail")
     got = {(r.key, r.change) for r in C.diff_snapshots(df).collect()}
     assert got == {("b", "removed"), ("c", "added"), ("g", "changed")}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_export_org_metadata_brute_force(spark, scale):
+    rows = _units(spark, scale)
+    loaded = {r.id for r in P.org_unit_load(spark, data_dir(scale)).collect() if r.loaded}
+    by_id = {r.id: r for r in rows if r.id in loaded}
+    got = {r.id: r for r in P.export_org_metadata(spark, data_dir(scale)).collect()}
+    assert set(got) == {r.uid for r in by_id.values()}
+    for r in by_id.values():
+        g = got[r.uid]
+        parent = by_id.get(r.parentid)
+        assert g.parent == (parent.uid if parent else None)
+        assert (g.name, g.short_name, g.code, g.level) == (r.name, r.shortname, r.code, r.hierarchylevel)
+        assert g.opening_date == (r.openingdate.isoformat() if r.openingdate else None)
+        norm = None
+        if _point(r.geometry) is not None:
+            norm = {"type": "Point", "coordinates": _point(r.geometry)}
+        elif _rings(r.geometry):
+            kind = json.loads(r.geometry)["type"]
+            rings = [[p[:2] for p in ring] for ring in _rings(r.geometry)]
+            norm = {"type": kind, "coordinates": [rings[0]] if kind == "Polygon" else [[ring] for ring in rings]}
+        assert (json.loads(g.geometry) if g.geometry else None) == norm, r.id
