@@ -135,6 +135,28 @@ def _weights(tokens: DataFrame, items: Items) -> np.ndarray:
     return weights.astype(np.float32)
 
 
+def _sums(matrix: np.ndarray, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Sums of the matrix rows that each run of `rows` names; runs begin at `start`.
+
+    Short runs are added up side by side, one row of each at a time.
+    """
+    lengths = np.diff(start, append=len(rows))
+    order = np.argsort(-lengths, kind="stable")
+    begin, lengths = start[order], lengths[order]
+    total = np.empty((len(start), matrix.shape[1]), dtype=matrix.dtype)
+    long = int(np.searchsorted(-lengths, -PASSAGE))
+    for i in range(long):
+        total[i] = matrix[rows[begin[i] : begin[i] + lengths[i]]].sum(axis=0)
+    total[long:] = matrix[rows[begin[long:]]]
+    for k in range(1, PASSAGE):
+        end = int(np.searchsorted(-lengths, -k))
+        if end > long:
+            total[long:end] += matrix[rows[begin[long:end] + k]]
+    sums = np.empty_like(total)
+    sums[order] = total
+    return sums
+
+
 def _products(passage: np.ndarray, term: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Multiply TF-IDF passages with a matrix and back: the terms that occur, and their rows."""
     used = weights[term] > 0
@@ -142,12 +164,12 @@ def _products(passage: np.ndarray, term: np.ndarray, weights: np.ndarray, matrix
     if not len(term):
         return term, np.zeros((0, matrix.shape[1]), dtype=np.float32)
     start = np.flatnonzero(np.diff(passage, prepend=-1))
-    rows = np.add.reduceat(matrix[term], start, axis=0)
+    rows = _sums(matrix, term, start)
     row = np.cumsum(np.diff(passage, prepend=-1) != 0) - 1
     order = np.argsort(term, kind="stable")
     start = np.flatnonzero(np.diff(term[order], prepend=-1))
     terms = term[order][start]
-    return terms, np.add.reduceat(rows[row[order]], start, axis=0) * weights[terms][:, None]
+    return terms, _sums(rows, row[order], start) * weights[terms][:, None]
 
 
 def _latent_space(tokens: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:
@@ -216,7 +238,7 @@ def _search(held):
             sums = np.zeros((first[-1] + 1, space.shape[1]), dtype=np.float32)
             if used.any():
                 start = np.flatnonzero(np.diff(passage[used], prepend=-1))
-                sums[passage[used][start]] = np.add.reduceat(space[term[used]], start, axis=0)
+                sums[passage[used][start]] = _sums(space, term[used], start)
             pairs = sums[:-1] + sums[1:]
             norms = np.maximum(np.linalg.norm(pairs, axis=1), 1e-9)
             cosine = pairs @ queries / norms[:, None]
