@@ -32,20 +32,23 @@ def with_fiscal_years(df: DataFrame, col: str = "Fiscal_Year") -> DataFrame:
     return df.withColumn("fy_start", start).withColumn("fy_end", end)
 
 
-def outturn_cells():
-    """The nine amount cells of an outturn row as (measure, label, amount) structs."""
+def outturn_cells(separator: str = ""):
+    """The nine amount cells of an outturn row as (measure, label, amount) structs.
+
+    ``separator`` stands between quarter and measure in the column names.
+    """
     cells = []
     for q in QUARTERS:
-        cells.append(F.struct(F.lit("release").alias("measure"), F.lit(q).alias("label"), F.col(f"{q}Release").alias("amount")))
-        cells.append(F.struct(F.lit("expenditure").alias("measure"), F.lit(q).alias("label"), F.col(f"{q}Expenditure").alias("amount")))
+        cells.append(F.struct(F.lit("release").alias("measure"), F.lit(q).alias("label"), F.col(f"{q}{separator}Release").alias("amount")))
+        cells.append(F.struct(F.lit("expenditure").alias("measure"), F.lit(q).alias("label"), F.col(f"{q}{separator}Expenditure").alias("amount")))
     cells.append(F.struct(F.lit("approved").alias("measure"), F.lit("annual").alias("label"), F.col("ApprovedBudget").alias("amount")))
     return F.array(*cells)
 
 
-def explode_outturns(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Cells of rows that already carry ``fy_start``/``fy_end``, zero and NULL cells dropped."""
-    cells = df.select(*keep, "fy_start", "fy_end", F.inline(outturn_cells()))
-    cells = cells.filter(F.col("amount").isNotNull() & (F.col("amount") != 0))
+def explode_outturns(df: DataFrame, keep: list[str], separator: str = "", zeros: bool = False) -> DataFrame:
+    """Cells of rows that already carry ``fy_start``/``fy_end``, without NULL cells and, unless asked for, zeros."""
+    cells = df.select(*keep, "fy_start", "fy_end", F.inline(outturn_cells(separator)))
+    cells = cells.filter(F.col("amount").isNotNull() & (F.lit(zeros) | (F.col("amount") != 0)))
     return cells.withColumn("period", fiscal_period(F.col("fy_start"), F.col("fy_end"), F.col("label"))).withColumn(
         "value", round_amount("amount")
     )

@@ -34,12 +34,16 @@ def _with_org_units(df: DataFrame, mappings: DataFrame, instance: str) -> DataFr
     return df.join(bounded_broadcast(ou), df["Vote_Code"] == F.col("_vote"), "left").drop("_vote")
 
 
-def sync_outturns(outturns: DataFrame, mappings: DataFrame, combos: DataFrame, instance: str = "planning-hub") -> tuple[DataFrame, DataFrame]:
+def sync_outturns(
+    outturns: DataFrame, mappings: DataFrame, combos: DataFrame, instance: str = "planning-hub", separator: str = "", zeros: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Recode and unpivot outturn rows into (facts, rejects).
 
     A row needs its vote code mapped to an org unit and its item code mapped to
     a data element in ``instance`` (exact codes, lowest id wins), and a
-    fiscal year. Facts carry the measure's attribute option combo.
+    fiscal year. Facts carry the measure's attribute option combo. Local
+    governments' extracts have a ``separator`` in their quarter columns, and
+    their ``zeros`` are facts too.
     """
     df = with_fiscal_years(outturns)
     df = _with_org_units(df, mappings, instance)
@@ -52,7 +56,7 @@ def sync_outturns(outturns: DataFrame, mappings: DataFrame, combos: DataFrame, i
     )
     df = df.withColumn("reject_reason", reason)
     rejects = df.filter(F.col("reject_reason").isNotNull()).select(*outturns.columns, "reject_reason")
-    cells = explode_outturns(df.filter(F.col("reject_reason").isNull()), ["org_unit", "data_element"])
+    cells = explode_outturns(df.filter(F.col("reject_reason").isNull()), ["org_unit", "data_element"], separator, zeros)
     aoc = attach_combos(combos).filter(F.col("family") == "outturn").select("measure", F.col("uid").alias("attribute_option_combo"))
     # At most one row per outturn measure (combo keys are unique): safe to broadcast.
     facts = cells.join(F.broadcast(aoc), "measure", "left").select(*FACT_COLUMNS)

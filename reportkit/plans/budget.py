@@ -8,6 +8,8 @@ SQL over the tables registered under their names; tests compare the two.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,6 +243,26 @@ FROM cells JOIN ou ON ou.code = cells.Vote_Code JOIN de ON de.code = cells.Item_
 )
 
 
+def local_outturn_sync(spark: SparkSession, base_dir: str, instance: str = "planning-hub") -> DataFrame:
+    """Data values of every mappable outturn row of local governments, zeros included."""
+    tables = [read_table(spark, base_dir, name) for name in ("local_outturns", "mappings", "combos")]
+    return sync_outturns(*tables, instance, separator="_", zeros=True)[0]
+
+
+def run_local_outturn_sync(spark: SparkSession, base_dir: str, out_dir: str, instance: str = "planning-hub") -> dict:
+    """Write the facts of local outturns, and the rows left out with the reason, under ``out_dir``."""
+    tables = [read_table(spark, base_dir, name) for name in ("local_outturns", "mappings", "combos")]
+    for name, rows in zip(("facts", "rejects"), sync_outturns(*tables, instance, separator="_", zeros=True)):
+        rows.write.parquet(f"{out_dir}/{name}")
+    return {name: spark.read.parquet(f"{out_dir}/{name}").count() for name in ("facts", "rejects")}
+
+
+# As for outturns, but quarter columns are named Q1_Release and so on, and zeros count.
+LOCAL_OUTTURN_SYNC_SQL = re.sub(
+    "(Q[1-4])(Release|Expenditure)", r"\1_\2", BUDGET_OUTTURN_SYNC_SQL.replace("FROM outturns", "FROM local_outturns").replace(" AND c.amount <> 0", "")
+)
+
+
 def indicator_sync(spark: SparkSession, base_dir: str, instance: str = "planning-hub", source: str = "indicator-feed") -> DataFrame:
     """Data values and variance comments of every mappable indicator row.
 

@@ -20,6 +20,7 @@ CASES = [
     (P.find_duplicate_mappings, P.FIND_DUPLICATE_MAPPINGS_SQL),
     (P.map_codes_normalized, P.MAP_CODES_NORMALIZED_SQL),
     (P.budget_outturn_sync, P.BUDGET_OUTTURN_SYNC_SQL),
+    (P.local_outturn_sync, P.LOCAL_OUTTURN_SYNC_SQL),
     (P.indicator_sync, P.INDICATOR_SYNC_SQL),
     (P.value_requests, P.TO_VALUE_REQUESTS_SQL),
 ]
