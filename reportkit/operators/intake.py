@@ -142,6 +142,19 @@ def build_value_sets(submissions: DataFrame, mappings: DataFrame, complete_date:
     )
 
 
+def value_set_payload() -> Column:
+    """A value set (a row of :func:`build_value_sets`) as the JSON text that the destination takes."""
+    return F.to_json(
+        F.struct(
+            F.col("data_set").alias("dataSet"),
+            F.date_format("complete_date", "yyyy-MM-dd").alias("completeDate"),
+            F.col("period"),
+            F.col("org_unit").alias("orgUnit"),
+            F.col("data_values").alias("dataValues"),
+        )
+    )
+
+
 def unmapped_codes(submissions: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default") -> DataFrame:
     """Keys of valid reports that no mapping in the scope recodes, with submissions and sources."""
     values = valid_submissions(submissions).select("submission_id", "source_app", F.explode(F.map_keys("values")).alias("code"))

@@ -71,12 +71,19 @@ def normalize_blanks(requests: DataFrame) -> DataFrame:
     )
 
 
+def with_dependency(df: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add ``dependency_status``: of the request depended on, one hop; '' without one, NULL if it is missing.
+
+    Most requests depend on none. They stay out of the join, where they would all meet under one NULL key.
+    """
+    target = requests.select(F.col("id").alias("_dep_id"), F.col("status").alias("dependency_status"))
+    dependent = df.filter(F.col("depends_on").isNotNull()).join(target, F.col("depends_on") == F.col("_dep_id"), "left").drop("_dep_id")
+    return dependent.unionByName(df.filter(F.col("depends_on").isNull()).withColumn("dependency_status", F.lit("")))
+
+
 def dependency_status(requests: DataFrame) -> DataFrame:
     """Status of the request each one depends on, one hop: '' without a dependency, NULL if it is missing."""
-    target = requests.select(F.col("id").alias("_dep_id"), F.col("status").alias("_dep_status"))
-    joined = requests.join(target, requests["depends_on"] == target["_dep_id"], "left")
-    status = F.when(F.col("depends_on").isNull(), F.lit("")).otherwise(F.col("_dep_status"))
-    return joined.select("id", "depends_on", status.alias("dependency_status"))
+    return with_dependency(requests.select("id", "depends_on"), requests)
 
 
 def _servers_by_destination(servers: DataFrame) -> DataFrame:
@@ -163,9 +170,7 @@ def copy_status(requests: DataFrame) -> DataFrame:
 def request_dispatch(requests: DataFrame, servers: DataFrame) -> DataFrame:
     """Whether each routed request may be sent now, with the checks that decide it."""
     df = with_destination(requests, servers)
-    target = requests.select(F.col("id").alias("_dep_id"), F.col("status").alias("_dep_status"))
-    df = df.join(target, df["depends_on"] == target["_dep_id"], "left")
-    df = df.withColumn("dependency_status", F.when(F.col("depends_on").isNull(), F.lit("")).otherwise(F.col("_dep_status")))
+    df = with_dependency(df, requests)
     df = copy_statuses(df)
     allowed = allowed_check()
     in_window = window_check(df)

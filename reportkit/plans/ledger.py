@@ -43,13 +43,27 @@ def run_delivery_ledger(spark: SparkSession, base_dir: str, out_dir: str) -> int
     return spark.read.parquet(out_dir).count()
 
 
-def filter_submission_log(spark: SparkSession, base_dir: str, status: str = "failed", date_from: str = "2025-11-01", date_to: str = "2025-11-30") -> DataFrame:
-    """Submissions with a status, made within whole UTC days ``date_from``..``date_to``, newest first."""
+def filter_submission_log(
+    spark: SparkSession,
+    base_dir: str,
+    status: str | None = "failed",
+    date_from: str = "2025-11-01",
+    date_to: str = "2025-11-30",
+    task_id: str | None = None,
+    submission_id: int | None = None,
+) -> DataFrame:
+    """Submissions made within whole UTC days ``date_from``..``date_to``, newest first.
+
+    Equal dates select one day. ``status``, ``task_id`` and ``submission_id`` narrow the list where given.
+    """
     state = L.submission_state(read_table(spark, base_dir, "delivery_log"))
     lo = F.to_timestamp(F.lit(date_from))
     hi = F.to_timestamp(F.date_add(F.to_date(F.lit(date_to)), 1))
-    hits = state.filter((F.col("status") == status) & (F.col("submitted_at") >= lo) & (F.col("submitted_at") < hi))
-    ranked = with_position(hits, [F.col("submitted_at").desc(), F.col("submission_id").desc()])
+    hits = state.filter((F.col("submitted_at") >= lo) & (F.col("submitted_at") < hi))
+    for column, wanted in (("status", status), ("task_id", task_id), ("submission_id", submission_id)):
+        if wanted is not None:
+            hits = hits.filter(F.col(column) == wanted)
+    ranked = with_position(hits.select("submission_id", "submitted_at", "status", "task_id", "errors"), [F.col("submitted_at").desc(), F.col("submission_id").desc()])
     return ranked.select("submission_id", "submitted_at", "status", "task_id", "errors", "position")
 
 
@@ -73,7 +87,7 @@ def sort_page(spark: SparkSession, base_dir: str, status: str = "failed", page:
     state = L.submission_state(read_table(spark, base_dir, "delivery_log"))
     # Fold the ledger once: the matching rows are checkpointed, then counted and paged.
     checkpoint_root(spark)
-    hits = state.filter(F.col("status") == status).checkpoint(eager=True)
+    hits = state.filter(F.col("status") == status).select("submission_id", "submitted_at", "status").checkpoint(eager=True)
     total = hits.count()
     pages = -(-total // size)
     order = [F.col("submitted_at").desc_nulls_first(), F.col("submission_id").desc()]
@@ -100,8 +114,8 @@ FROM hits WHERE position BETWEEN 41 AND 60"""
 )
 
 
-def replay_candidates(delivery_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(replays, failed without payload) from the current state.
+def replay_candidates(delivery_log: DataFrame, task_ids: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(replays, failed without payload) from the current state; with ``task_ids``, of these tasks alone.
 
     The new task id is derived from the submission and the event that made it
     fail, so a retried task computes the same id and a later failure a new one.
@@ -110,6 +124,8 @@ def replay_candidates(delivery_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     state = L.fold_state(events)
     last_event = events.filter(F.col("event") != "poll").groupBy("submission_id").agg(F.max(F.struct("event_time", "event_id")).alias("_last"))
     failed = state.filter(F.col("status") == "failed").join(last_event, "submission_id", "left")
+    if task_ids is not None:
+        failed = failed.filter(F.col("task_id").isin(task_ids))
     digest = F.sha2(F.concat_ws(":", F.lit("replay"), F.col("submission_id").cast("string"), F.col("_last.event_id").cast("string")), 256)
     uuid_like = F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4), F.substring(digest, 17, 4), F.substring(digest, 21, 12))
     replays = failed.filter(F.col("payload").isNotNull()).select("submission_id", "payload", uuid_like.alias("new_task_id"))
@@ -123,21 +139,13 @@ def replay_failed_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     return replays
 
 
-def run_replay(spark: SparkSession, base_dir: str, out_dir: str, as_of: str) -> dict:
+def run_replay(spark: SparkSession, base_dir: str, out_dir: str, as_of: str, task_ids: list[str] | None = None) -> dict:
     """Append a 'queued' update event per replay under ``out_dir`` and report counts."""
     log = read_table(spark, base_dir, "delivery_log")
-    replays, no_payload = replay_candidates(log)
+    replays, no_payload = replay_candidates(log, task_ids)
     replays.write.parquet(f"{out_dir}/replays")
     written = spark.read.parquet(f"{out_dir}/replays")
-    events = written.select(
-        F.lit(None).cast("bigint").alias("event_id"),
-        "submission_id",
-        F.to_timestamp(F.lit(as_of)).alias("event_time"),
-        F.lit("update").alias("event"),
-        F.lit("queued").alias("status"),
-        F.col("new_task_id").alias("task_id"),
-        *[F.lit(None).cast("string").alias(c) for c in ("payload", "outbound_payload", "response", "errors")],
-    )
+    events = L.new_events(written, "update", "queued", F.to_timestamp(F.lit(as_of)), task_id=F.col("new_task_id"))
     events.write.parquet(f"{out_dir}/events")
     return {"requeued": written.count(), "failed": no_payload.count()}
 
