@@ -25,8 +25,13 @@ def key_ranges(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second bytes and so on: what hardly changes compresses well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes() if values.itemsize else b""
+
+
 def pack(keys: np.ndarray, columns: dict[str, np.ndarray], ranges: int) -> Iterator[pa.RecordBatch]:
-    """One row for each range of keys that occurs: `part`, and each column's values as binary."""
+    """One row for each range of keys that occurs: `part`, and each column's values as binary, in their order."""
     if not len(keys):
         return
     part = (((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.uint32)
@@ -36,11 +41,12 @@ def pack(keys: np.ndarray, columns: dict[str, np.ndarray], ranges: int) -> Itera
     arrays = [pa.array(part[cuts[:-1]].astype(np.int32))]
     for values in columns.values():
         values = np.ascontiguousarray(values[order])
-        offsets = (cuts * values.itemsize).astype(np.int32)
-        arrays.append(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)]))
+        arrays.append(pa.array([_planes(values[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()))
     yield pa.RecordBatch.from_arrays(arrays, ["part", *columns])
 
 
 def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """All values of a packed column, one row after another."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
+    size = np.dtype(dtype).itemsize
+    parts = [np.frombuffer(x, np.uint8).reshape(size, -1).T.copy().view(dtype).reshape(-1) for x in column.to_pylist() if x]
+    return np.concatenate(parts) if parts else np.zeros(0, dtype)

@@ -30,14 +30,14 @@ ANCHOR = WINDOW - PERIOD + 1
 
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
 _RECORDS = "part int, keys binary, docs binary, versions binary, positions binary, settled binary"
-_FOUND = "doc_id long, version long, positions binary"
+_FOUND = "doc_id long, version int, positions binary"
 
 
 def _versions(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A number for each text, which tells apart different texts that carry one doc_id."""
     place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(words + place.astype(np.uint64)), dtype=np.uint64)))
-    return (sums[first[1:]] - sums[first[:-1]]).astype(np.int64)
+    return (sums[first[1:]] - sums[first[:-1]]).astype(np.uint32).view(np.int32)
 
 
 def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
@@ -68,22 +68,25 @@ def _later(keys: np.ndarray, docs: np.ndarray, order: np.ndarray) -> tuple[np.nd
     return repeated, ~repeated
 
 
-def _send(buffer: list[tuple[np.ndarray, ...]], judge: Callable, ranges: int) -> Iterator[pa.RecordBatch]:
-    """Settle what repeats within the buffer and pack the records."""
+def _send(buffer: list[tuple[np.ndarray, ...]], judge: Callable, key_type: type, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Settle what repeats within the buffer and pack the records, which stay in the order of documents."""
     keys, docs, versions, positions = (np.concatenate(x) for x in zip(*buffer))
     order = np.lexsort((docs, keys))
     repeated, sent = judge(keys, docs, order)
     keep = repeated | sent
-    order, settled = order[keep], (repeated.astype(np.uint8) + 2 * sent.astype(np.uint8))[keep]
-    yield from pack(keys[order], {"keys": keys[order], "docs": docs[order], "versions": versions[order], "positions": positions[order], "settled": settled}, ranges)
+    settled = np.zeros(len(keys), dtype=np.uint8)
+    settled[order] = repeated.astype(np.uint8) + 2 * sent.astype(np.uint8)
+    order = np.sort(order[keep])
+    settled = settled[order]
+    yield from pack(keys[order], {"keys": keys[order].astype(key_type), "docs": docs[order], "versions": versions[order], "positions": positions[order], "settled": settled}, ranges)
 
 
-def _settle(judge: Callable) -> Callable[[pa.Table], pa.Table]:
+def _settle(judge: Callable, key_type: type) -> Callable[[pa.Table], pa.Table]:
     """Settle the records of one range of keys, and list the positions found by document."""
 
     def settle(table: pa.Table) -> pa.Table:
-        keys, docs = unpack(table["keys"], np.uint64), unpack(table["docs"], np.int64)
-        versions, positions = unpack(table["versions"], np.int64), unpack(table["positions"], np.int32)
+        keys, docs = unpack(table["keys"], key_type), unpack(table["docs"], np.int64)
+        versions, positions = unpack(table["versions"], np.int32), unpack(table["positions"], np.int32)
         settled = unpack(table["settled"], np.uint8)
         found = (settled & 1).astype(bool)
         open_ = np.flatnonzero(settled & 2)
@@ -101,9 +104,9 @@ def _settle(judge: Callable) -> Callable[[pa.Table], pa.Table]:
     return settle
 
 
-def _found(records: DataFrame, judge: Callable) -> DataFrame:
+def _found(records: DataFrame, judge: Callable, key_type: type) -> DataFrame:
     """Per document, the positions found in every range of keys."""
-    found = records.groupBy("part").applyInArrow(_settle(judge), _FOUND)
+    found = records.groupBy("part").applyInArrow(_settle(judge, key_type), _FOUND)
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("version", "positions")).alias("found"))
 
 
@@ -122,13 +125,13 @@ def _anchor_records(ranges: int) -> Callable:
             if len(starts):
                 keys = run_hashes(words.hashes, ANCHOR)[starts]
                 ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)
-                buffer.append((keys, ids[doc[starts]], _versions(words.hashes, words.first)[doc[starts]], place[starts].astype(np.int32)))
+                buffer.append((keys, ids[doc[starts]], np.zeros(len(starts), np.int32), place[starts].astype(np.int32)))
                 held += len(starts)
             if held >= FLUSH_RECORDS:
-                yield from _send(buffer, _shared, ranges)
+                yield from _send(buffer, _shared, np.uint32, ranges)
                 buffer, held = [], 0
         if held:
-            yield from _send(buffer, _shared, ranges)
+            yield from _send(buffer, _shared, np.uint32, ranges)
 
     return records
 
@@ -142,7 +145,7 @@ def _window_records(ranges: int) -> Callable:
             hashes = run_hashes(words.hashes, WINDOW)
             for i, (doc_id, found) in enumerate(zip(chunk.column("doc_id").to_pylist(), chunk.column("found").to_pylist())):
                 first, last = words.first[i], words.first[i + 1] - WINDOW
-                anchors = _positions(found, versions[i])
+                anchors = _positions(found, 0)
                 near = np.zeros(max(last - first + 1, 0), dtype=bool)
                 for shift in range(PERIOD):
                     at = anchors - shift
@@ -152,10 +155,10 @@ def _window_records(ranges: int) -> Callable:
                     buffer.append((hashes[first + starts], np.full(len(starts), doc_id), np.full(len(starts), versions[i]), starts.astype(np.int32)))
                     held += len(starts)
             if held >= FLUSH_RECORDS:
-                yield from _send(buffer, _later, ranges)
+                yield from _send(buffer, _later, np.uint64, ranges)
                 buffer, held = [], 0
         if held:
-            yield from _send(buffer, _later, ranges)
+            yield from _send(buffer, _later, np.uint64, ranges)
 
     return records
 
@@ -201,9 +204,12 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     ranges = key_ranges(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = texts.where("doc_id IS NOT NULL")
-    anchors = _found(known.mapInArrow(_anchor_records(ranges), _RECORDS), _shared)
-    windows = _found(texts.join(anchors, "doc_id").mapInArrow(_window_records(ranges), _RECORDS), _later)
-    return texts.join(windows, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    # Anchors only say where to look, so 32 bits of their hash do, whatever else has the same ones.
+    anchors = _found(known.mapInArrow(_anchor_records(ranges), _RECORDS), _shared, np.uint32)
+    windows = _found(known.join(anchors, "doc_id").mapInArrow(_window_records(ranges), _RECORDS), _later, np.uint64)
+    # Both joins deal out the same rows by doc_id, so Spark moves the texts once.
+    judged = known.join(windows, "doc_id", "left").unionByName(texts.where("doc_id IS NULL").withColumn("found", F.lit(None).cast(windows.schema["found"].dataType)))
+    return judged.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
