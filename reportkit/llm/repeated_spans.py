@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportkit.functions.columns import materialize
 from reportkit.llm.exchange import FLUSH_RECORDS, key_ranges, pack, unpack
 from reportkit.llm.words import mix, read_words, run_hashes, text_chunks
 
@@ -203,11 +204,11 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """
     ranges = key_ranges(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = texts.where("doc_id IS NOT NULL")
+    # Behind a generator the rows look the same to both joins below, so Spark moves the texts once.
+    known = materialize(texts, doc_id=F.col("doc_id"), text=F.col("text")).where("doc_id IS NOT NULL")
     # Anchors only say where to look, so 32 bits of their hash do, whatever else has the same ones.
     anchors = _found(known.mapInArrow(_anchor_records(ranges), _RECORDS), _shared, np.uint32)
     windows = _found(known.join(anchors, "doc_id").mapInArrow(_window_records(ranges), _RECORDS), _later, np.uint64)
-    # Both joins deal out the same rows by doc_id, so Spark moves the texts once.
     judged = known.join(windows, "doc_id", "left").unionByName(texts.where("doc_id IS NULL").withColumn("found", F.lit(None).cast(windows.schema["found"].dataType)))
     return judged.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
