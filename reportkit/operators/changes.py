@@ -59,7 +59,7 @@ def apply_patch(doc, ops: list[dict]):
     for op in ops:
         kind, parts = op["op"], _pointer(op["path"])
         if kind == "test":
-            if _get(doc, parts) != op["value"]:
+            if not _same(_get(doc, parts), op["value"]):
                 raise ValueError("test failed")
             continue
         if kind in ("move", "copy"):
@@ -79,6 +79,15 @@ def apply_patch(doc, ops: list[dict]):
     return doc
 
 
+def _same(a, b) -> bool:
+    """Equality of JSON values; Python alone would take true for 1."""
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_same(a[k], b[k]) for k in a)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return isinstance(a, bool) == isinstance(b, bool) and a == b
+
+
 def _get(doc, parts):
     node = doc
     for p in parts:

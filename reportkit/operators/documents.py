@@ -8,11 +8,12 @@ every error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportkit.functions.columns import materialize
 from reportkit.functions.contracts import CONTRACTS, contract_errors
+from reportkit.functions.uids import stable_uid
 from reportkit.operators import ledger as L
 from reportkit.sources.submissions import json_kind
 
@@ -44,38 +45,50 @@ def ledger_documents(delivery_log: DataFrame) -> DataFrame:
     return outbound.unionByName(replies)
 
 
-def tracker_documents(payloads: DataFrame) -> DataFrame:
-    """Tracker import documents of built payloads: the entity, its enrollment and events."""
-    entity = F.struct(
-        F.col("tracked_entity").alias("trackedEntity"),
-        F.col("tracked_entity_type").alias("trackedEntityType"),
+def tracker_document() -> Column:
+    """Import document of a built tracker payload, as JSON text: the entity, its enrollment and its events.
+
+    Ids are derived from the project, so a repeated import meets the same records.
+    """
+    entity = F.coalesce(F.col("tracked_entity"), stable_uid(F.col("project_id"), namespace="entity"))
+    enrollment = stable_uid(F.col("project_id"), namespace="enrollment")
+    day = F.date_format("enrolled_at", "yyyy-MM-dd")
+    event = lambda e: F.struct(
+        stable_uid(F.col("project_id"), e["programStage"], namespace="event").alias("event"),
+        F.col("program"),
+        e["programStage"].alias("programStage"),
+        F.col("org_unit").alias("orgUnit"),
+        entity.alias("trackedEntity"),
+        enrollment.alias("enrollment"),
+        day.alias("eventDate"),
+        F.lit("ACTIVE").alias("status"),
+        e["dataValues"].alias("dataValues"),
+    )
+    enrolled = F.struct(
+        enrollment.alias("enrollment"),
+        entity.alias("trackedEntity"),
         F.col("org_unit").alias("orgUnit"),
-        F.col("attributes"),
-        F.array(
-            F.struct(
-                F.col("enrollment").alias("enrollment"),
-                F.col("tracked_entity").alias("trackedEntity"),
-                F.col("org_unit").alias("orgUnit"),
-                F.col("program"),
-                F.date_format("enrolled_at", "yyyy-MM-dd").alias("enrollmentDate"),
-                F.col("enrollment_status").alias("status"),
-                F.transform(
-                    "events",
-                    lambda e: F.struct(
-                        F.lit(None).cast("string").alias("event"),
-                        F.col("program"),
-                        e["programStage"].alias("programStage"),
-                        F.col("org_unit").alias("orgUnit"),
-                        F.date_format("enrolled_at", "yyyy-MM-dd").alias("eventDate"),
-                        F.lit("ACTIVE").alias("status"),
-                        e["dataValues"].alias("dataValues"),
-                    ),
-                ).alias("events"),
-            )
-        ).alias("enrollments"),
+        F.col("program"),
+        day.alias("enrollmentDate"),
+        F.col("enrollment_status").alias("status"),
     )
-    doc = F.parse_json(F.to_json(F.struct(F.array(entity).alias("trackedEntities"))))
-    return payloads.select(F.lit("tracker_payload").alias("document_source"), F.col("project_id").cast("string").alias("document_id"), F.lit("tracker").alias("contract"), doc.alias("doc"))
+    return F.to_json(F.struct(F.array(_entity(entity)).alias("trackedEntities"), F.array(enrolled).alias("enrollments"), F.transform("events", event).alias("events")))
+
+
+def attribute_document() -> Column:
+    """Import document that updates the attributes of an entity the destination holds, as JSON text."""
+    return F.to_json(F.struct(F.array(_entity(F.col("tracked_entity"))).alias("trackedEntities")))
+
+
+def _entity(uid: Column) -> Column:
+    return F.struct(uid.alias("trackedEntity"), F.col("tracked_entity_type").alias("trackedEntityType"), F.col("org_unit").alias("orgUnit"), F.col("attributes"))
+
+
+def tracker_documents(payloads: DataFrame) -> DataFrame:
+    """(document_source, document_id, contract, doc) of built tracker payloads."""
+    new = payloads.withColumn("tracked_entity", F.lit(None).cast("string"))
+    docs = materialize(new.select("project_id", tracker_document().alias("_text")), doc=F.parse_json("_text"))
+    return docs.select(F.lit("tracker_payload").alias("document_source"), F.col("project_id").cast("string").alias("document_id"), F.lit("tracker").alias("contract"), "doc")
 
 
 def check_documents(documents: DataFrame) -> DataFrame:

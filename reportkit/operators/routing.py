@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reportkit.functions.columns import materialize
 from reportkit.functions.cron import expand_rule
 from reportkit.functions.text import blank_to_null, first_non_blank
 from reportkit.functions.uids import is_uid, stable_uid
@@ -134,12 +135,9 @@ def check_allowed_sources(requests: DataFrame, servers: DataFrame) -> DataFrame:
     return df.select("id", allowed.alias("allowed"), F.when(allowed.isNotNull(), F.col("allowed_names")).alias("allowed_names"))
 
 
-COPY_STATUS_TYPE = "map<string,struct<status:string,errors:string,retries:int,statusCode:string,response:string>>"
-
-
 def copy_statuses(requests: DataFrame) -> DataFrame:
-    """Requests with ``_cc``: their copy-status JSON parsed into a map keyed by server id text."""
-    return requests.withColumn("_cc", F.from_json(F.col("cc_servers_status"), COPY_STATUS_TYPE))
+    """Requests with ``_cc``: their copy-status JSON as a map from server id text to its entry, unchanged."""
+    return materialize(requests, _cc=F.try_variant_get(F.try_parse_json("cc_servers_status"), "$", "map<string,variant>"))
 
 
 def failed_copies_expr() -> Column:
@@ -147,24 +145,28 @@ def failed_copies_expr() -> Column:
 
     def failed(server_id: Column) -> Column:
         entry = F.try_element_at(F.col("_cc"), server_id.cast("string"))
-        bad = F.substring(entry["statusCode"], 1, 1).isin("4", "5") | (entry["status"] == "")
-        return F.coalesce(entry.isNotNull() & bad, F.lit(False))
+        code, status = (F.try_variant_get(entry, f"$.{name}", "string") for name in ("statusCode", "status"))
+        return F.coalesce(F.substring(code, 1, 1).isin("4", "5"), F.lit(False)) | F.coalesce(status == "", F.lit(False))
 
     return F.filter(F.coalesce(F.col("cc_servers"), F.array().cast("array<bigint>")), failed)
 
 
+def _without_retries(entry: Column) -> Column:
+    """A copy's status entry with its retries set to 0 and all else as it was."""
+    rest = F.map_filter(F.try_variant_get(entry, "$", "map<string,variant>"), lambda name, _: name != "retries")
+    return F.to_variant_object(F.map_concat(rest, F.create_map(F.lit("retries"), F.parse_json(F.lit("0")))))
+
+
 def copy_status(requests: DataFrame) -> DataFrame:
     """Initial copy-status map, failed copies, and the status after resetting their retries."""
     df = copy_statuses(requests.filter(F.size("cc_servers") > 0))
     blank = F.struct(F.lit("").alias("status"), F.lit("").alias("errors"), F.lit(0).alias("retries"), F.lit("").alias("statusCode"), F.lit("").alias("response"))
-    initial = F.to_json(F.map_from_arrays(F.transform("cc_servers", lambda i: i.cast("string")), F.transform("cc_servers", lambda i: blank)))
+    keys = F.array_distinct(F.transform(F.array_compact("cc_servers"), lambda i: i.cast("string")))
+    initial = F.to_json(F.map_from_arrays(keys, F.transform(keys, lambda _: blank)))
     df = df.withColumn("failed_copies", failed_copies_expr())
     failed_keys = F.transform("failed_copies", lambda i: i.cast("string"))
-    reset = F.transform_values(
-        "_cc", lambda k, v: F.when(F.array_contains(failed_keys, k), v.withField("retries", F.lit(0))).otherwise(v)
-    )
-    reset_json = F.when(F.col("_cc").isNotNull(), F.to_json(reset, {"ignoreNullFields": "false"}))
-    return df.select("id", initial.alias("initial_status"), "failed_copies", reset_json.alias("reset_status"))
+    reset = F.transform_values("_cc", lambda k, v: F.when(F.array_contains(failed_keys, k), _without_retries(v)).otherwise(v))
+    return df.select("id", initial.alias("initial_status"), "failed_copies", F.coalesce(F.to_json(reset), F.col("cc_servers_status")).alias("reset_status"))
 
 
 def request_dispatch(requests: DataFrame, servers: DataFrame) -> DataFrame:
@@ -252,31 +254,24 @@ def route_requests(named: DataFrame, servers: DataFrame) -> tuple[DataFrame, Dat
     return routed, rejected
 
 
-def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str = "name", update: tuple[str, ...] = ("url",)) -> DataFrame:
-    """Update existing rows matching incoming rows by ``key``, insert the rest.
+def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str = "name") -> DataFrame:
+    """Update existing rows matching incoming rows by ``key``, insert the rest; all columns plus ``action``.
 
-    Matched rows keep id and uid and take the incoming ``update`` columns
-    (action 'updated'); unmatched existing rows stay ('unchanged'); new keys
-    get ids from max(id)+1 upward in key order and a stable uid ('inserted').
+    Matched rows take the columns that ``incoming`` has and keep the others,
+    id and uid always (action 'updated'); unmatched existing rows stay
+    ('unchanged'); new keys get ids from max(id)+1 upward in key order and a
+    stable uid ('inserted'). Columns that ``incoming`` lacks are NULL in them.
     """
-    inc = incoming.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_in_{c}") for c in update])
+    taken = [c for c in existing.columns if c in incoming.columns and c not in (key, "id", "uid")]
+    inc = incoming.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_in_{c}") for c in taken])
     both = existing.join(inc, existing[key] == inc["_key"], "full_outer")
-    matched = both.filter(F.col("id").isNotNull())
-    old = matched.select(
-        F.col(key).alias(key),
-        "id",
-        "uid",
-        *[F.when(F.col("_key").isNotNull(), F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c) for c in update],
-        F.when(F.col("_key").isNotNull(), F.lit("updated")).otherwise(F.lit("unchanged")).alias("action"),
+    matched = F.col("_key").isNotNull()
+    old = both.filter(F.col("id").isNotNull()).select(
+        *[F.when(matched, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c) if c in taken else F.col(c) for c in existing.columns],
+        F.when(matched, F.lit("updated")).otherwise(F.lit("unchanged")).alias("action"),
     )
     top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
-    new = both.filter(F.col("id").isNull()).select(F.col("_key").alias(key), *[F.col(f"_in_{c}").alias(c) for c in update])
+    new = both.filter(F.col("id").isNull()).select(F.col("_key").alias(key), *[F.col(f"_in_{c}").alias(c) for c in taken])
     new = with_position(new, [F.col(key)], "_n")
-    new = new.select(
-        key,
-        (F.lit(top) + F.col("_n")).cast("bigint").alias("id"),
-        stable_uid(F.col(key), namespace="server").alias("uid"),
-        *update,
-        F.lit("inserted").alias("action"),
-    )
-    return old.unionByName(new)
+    new = new.withColumns({"id": (F.lit(top) + F.col("_n")).cast("bigint"), "uid": stable_uid(F.col(key), namespace="server"), "action": F.lit("inserted")}).drop("_n")
+    return old.unionByName(new, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from reportkit.session import checkpoint_root
 from reportkit.sources.tables import read_table
 
 # Current state per submission, in SQL: latest non-null field by (event_time, event_id).
-_STATE_CTE = """
+STATE_SQL = """
 ev AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS _rn FROM delivery_log) WHERE _rn = 1),
 state AS (
   SELECT submission_id,
@@ -34,7 +34,7 @@ def delivery_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.submission_state(read_table(spark, base_dir, "delivery_log"))
 
 
-DELIVERY_LEDGER_SQL = "WITH" + _STATE_CTE + "\nSELECT * FROM state"
+DELIVERY_LEDGER_SQL = "WITH" + STATE_SQL + "\nSELECT * FROM state"
 
 
 def run_delivery_ledger(spark: SparkSession, base_dir: str, out_dir: str) -> int:
@@ -69,7 +69,7 @@ def filter_submission_log(
 
 FILTER_SUBMISSION_LOG_SQL = (
     "WITH"
-    + _STATE_CTE
+    + STATE_SQL
     + """
 SELECT submission_id, submitted_at, status, task_id, errors,
   row_number() OVER (ORDER BY submitted_at DESC, submission_id DESC)::INT AS position
@@ -105,7 +105,7 @@ def sort_page(spark: SparkSession, base_dir: str, status: str = "failed", page:
 
 SORT_PAGE_SQL = (
     "WITH"
-    + _STATE_CTE
+    + STATE_SQL
     + """,
 hits AS (SELECT *, row_number() OVER (ORDER BY submitted_at DESC NULLS FIRST, submission_id DESC) AS position,
          count(*) OVER () AS total FROM state WHERE status = 'failed')

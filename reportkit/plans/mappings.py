@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportkit.functions.uids import stable_uid
 from reportkit.operators import mapping_store as MS
+from reportkit.operators.ordering import with_position
 from reportkit.session import scratch_dir
 from reportkit.sources import mapping_files as MF
 from reportkit.sources.tables import read_table
@@ -26,8 +28,8 @@ FROM mappings
 
 
 def run_export_mappings(spark: SparkSession, base_dir: str, path: str) -> None:
-    """Write every mapping, in ascending id order, as mapping CSV under ``path``."""
-    MF.write_mapping_csv(MF.export_rows(read_table(spark, base_dir, "mappings").orderBy("id")), path)
+    """Write every mapping, in ascending id order, as one mapping CSV file in the folder ``path``."""
+    MF.write_mapping_csv(MF.export_rows(read_table(spark, base_dir, "mappings").orderBy("id")).coalesce(1), path)
 
 
 IMPORT_COLUMNS = ["code", "source_name", "instance_name", "what", "name", "dataset", "dataelement", "category_option_combo", "source_orgunit", "dest_orgunit"]
@@ -69,6 +71,25 @@ def run_mapping_import(spark: SparkSession, path: str, out_dir: str) -> dict:
     return {"inserted": spark.read.parquet(out_dir).count(), "skipped": skipped.count()}
 
 
+def run_mapping_append(spark: SparkSession, path: str, table_dir: str, as_of: str) -> dict:
+    """Append a mapping file's rows whose key the mapping table in ``table_dir`` lacks; report counts.
+
+    New rows get ids after the greatest one and a stable uid.
+    """
+    existing = spark.read.parquet(table_dir)
+    inserted, skipped = MS.insert_new(existing, MF.read_mapping_csv(spark, path, with_ordinal=True))
+    counts = {"skipped": skipped.count()}
+    top = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    new = with_position(inserted.drop("_ordinal"), [F.col(c) for c in MS.MAPPING_KEY], "_n")
+    stamp = F.to_timestamp(F.lit(as_of))
+    made = {"id": F.lit(top) + F.col("_n"), "uid": stable_uid(*[F.col(c) for c in MS.MAPPING_KEY], namespace="mapping"), "created": stamp, "updated": stamp}
+    new = new.withColumns(made)
+    columns = [(F.col(f.name) if f.name in new.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in existing.schema]
+    counts["inserted"] = new.count()
+    new.select(*columns).write.mode("append").parquet(table_dir)
+    return counts
+
+
 def filter_mappings(spark: SparkSession, base_dir: str, source_name: str | None = "budget-feed", what: str | None = "ou") -> DataFrame:
     """Mappings matching optional equality filters, with the filtered total on every row."""
     rows, total = MS.filter_mappings(read_table(spark, base_dir, "mappings"), source_name=source_name, what=what)
