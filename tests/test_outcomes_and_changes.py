@@ -17,6 +17,7 @@ from reportkit.operators import documents as DOC
 from reportkit.operators import routing as R
 from reportkit.operators import tracker as T
 from reportkit.plans import delivery as DP
+from reportkit.plans import intake as IP
 from reportkit.plans import mappings as MP
 
 
@@ -46,8 +47,9 @@ def test_catching_up_twice_sends_nothing_more(spark, scratch, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_delivery_report_matches_sql(spark, scale):
-    assert_same(DP.delivery_report(spark, data_dir(scale)), DP.DELIVERY_REPORT_SQL, data_dir(scale))
+@pytest.mark.parametrize("query,sql", [(DP.delivery_report, DP.DELIVERY_REPORT_SQL), (IP.mapping_backfill, IP.MAPPING_BACKFILL_SQL)])
+def test_reports_match_sql(spark, scale, query, sql):
+    assert assert_same(query(spark, data_dir(scale)), sql, data_dir(scale)) > 0
 
 
 def test_copy_status_keeps_what_it_does_not_reset(spark):
