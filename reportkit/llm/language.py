@@ -24,7 +24,8 @@ SLOTS, HASHES = 1 << 22, 3
 #: An n-gram is typical of a language when it is at least this often there, against the language
 #: where it is most frequent, and when the learned texts hold it so many times.
 TYPICAL, LEAST_COUNT = 0.35, 3
-#: About so many labelled documents are learned from; a filter on a hash of doc_id picks them.
+#: About so many labelled documents are learned from, shared out among the languages; a filter on a
+#: hash of doc_id picks them.
 LEARNED_DOCUMENTS = 20_000
 UNKNOWN = "und"
 #: A text with a smaller share of typical n-grams is in no learned language.
@@ -70,19 +71,34 @@ def _places(grams: np.ndarray) -> Iterator[np.ndarray]:
         yield (hashed + np.uint64(k) * step) & np.uint64(SLOTS - 1)
 
 
+def _shares(sizes: dict[str, int], documents: int) -> dict[str, int]:
+    """How many documents of each language to learn from: equal shares, and all of a language that has fewer."""
+    shares, left = {}, documents
+    for i, x in enumerate(sorted(sizes, key=lambda x: sizes[x])):
+        shares[x] = min(sizes[x], max(left // (len(sizes) - i), 1))
+        left -= shares[x]
+    return shares
+
+
 def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) -> LanguageFilter:
     """Learn a filter from rows of `doc_id`, `text` and `lang`; rows without text or lang don't count.
 
-    About `documents` rows are used, all if there are fewer. At most 64 languages are supported.
+    About `documents` rows are used, all if there are fewer. Each language has an equal share of them,
+    so a rare one is learned from all its rows. At most 64 languages are supported.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(F.col("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    groups = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size")).collect()
-    sizes, lengths = {r["lang"]: r["n"] for r in groups}, {r["lang"]: r["size"] for r in groups}
+    measured = lambda rows: rows.groupBy("lang").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size")).collect()
+    groups = measured(labelled)
+    sizes = {r["lang"]: r["n"] for r in groups}
     languages = tuple(sorted(sizes, key=lambda x: (-sizes[x], x)))
     if len(languages) > 64:
         raise ValueError(f"{len(languages)} languages; the filter holds 64")
     if sum(sizes.values()) > documents:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * documents / sum(sizes.values())))
+        limits = {x: (share << 40) // sizes[x] for x, share in _shares(sizes, documents).items()}
+        limit = F.element_at(F.create_map(*[F.lit(v) for pair in limits.items() for v in pair]), F.col("lang"))
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < limit)
+        groups = measured(labelled)
+    lengths = {r["lang"]: r["size"] for r in groups}
     number = {x: i for i, x in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +110,7 @@ def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) ->
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), i)), pa.array(values.view(np.int64)), pa.array(counts)], ["language", "gram", "n"])
 
     counts = labelled.mapInArrow(count, "language long, gram long, n long").groupBy("gram", "language").agg(F.sum("n").alias("n"))
-    length = F.element_at(F.array(*[F.lit(float(lengths[x] or 1)) for x in languages] or [F.lit(1.0)]), F.col("language").cast("int") + 1)
+    length = F.element_at(F.array(*[F.lit(float(lengths.get(x) or 1)) for x in languages] or [F.lit(1.0)]), F.col("language").cast("int") + 1)
     rates = counts.withColumn("rate", F.col("n") / length)
     rates = rates.groupBy("gram").agg(F.sum("n").alias("n"), F.max("rate").alias("most"), F.collect_list(F.struct("language", "rate")).alias("rates")).where(F.col("n") >= LEAST_COUNT)
     bit = F.aggregate("rates", F.lit(0).cast("long"), lambda mask, x: F.when(x["rate"] >= TYPICAL * F.col("most"), mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x["language"].cast("int")))).otherwise(mask))

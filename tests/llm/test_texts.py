@@ -58,6 +58,16 @@ def test_odd_texts_and_languages(spark):
     assert kept.columns == mixed.columns and {r["doc_id"] for r in kept.collect()} == {*range(10), 92}
 
 
+def test_rare_languages_are_learned_in_large_tables(spark):
+    # Made-up words in two scripts; one document in a hundred is in the rare language.
+    rnd = random.Random(7)
+    words = {g: ["".join(rnd.choice(letters) for _ in range(rnd.randint(3, 7))) for _ in range(60)] for g, letters in (("en", "abcdefghijklmnop"), ("el", "αβγδεζηθικλμνξοπ"))}
+    rows = [(i, " ".join(rnd.choices(words[g], k=40)), g) for i, g in enumerate((["en"] * 99 + ["el"]) * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(docs, learn_languages(docs, documents=40)).where("lang = 'el'").collect()
+    assert [r["lang_pred"] for r in found] == ["el"] * 8 and min(r["score"] for r in found) > 0.5
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
