@@ -4,7 +4,8 @@ Every node of a page's tree gets a composite text density: its characters for ea
 down as links take a larger share of both. A node's density sum adds up the densities of its
 children. The article is the subtree with the largest density sum; the smallest density on the path
 from there up to the body is the threshold that further parts of the page must reach to belong to
-it. Parts that are marked as something else (menus, adverts, comments and so on) are left out first.
+it. Parts that are marked as something else (menus, adverts, comments and so on) are left out first;
+forms only once it is known that the article isn't in them, since some pages are one large form.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from reportkit.llm.words import text_chunks
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title noscript iframe noembed noframes xmp template".split())
-#: Elements that never belong to an article.
+#: Elements that never belong to an article, but for a form that holds it.
 SKIPPED = frozenset("nav header footer aside form button select input dialog menu head svg math object canvas audio video".split()) | RAW
 #: Elements that end no head, and elements in which an article is not the page's own.
 HEAD = frozenset("base link meta noscript script style template title".split())
@@ -114,7 +115,7 @@ def parse(page: str) -> Node:
         if tag in ENDED_BY:
             node = _end(node, *ENDED_BY[tag])
         attributes = found[3]
-        skipped = tag in SKIPPED or bool(attributes) and tag not in ("body", "main") and _is_marked(tag, attributes)
+        skipped = tag in SKIPPED and tag != "form" or bool(attributes) and tag not in ("body", "main") and _is_marked(tag, attributes)
         child = Node(tag, node, skipped)
         node.parts.append(child)
         if tag in ("article", "main") and not skipped:
@@ -167,6 +168,9 @@ def _in_order(root: Node) -> list[Node]:
 def measure(root: Node) -> list[Node]:
     """Set the densities of all nodes, and return the nodes that are not skipped."""
     nodes = _in_order(root)
+    for node in nodes:
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
+        node.density = node.total = 0.0
     for node in reversed(nodes):
         node.chars += sum([len(_SPACE.sub(" ", p)) for p in node.parts if isinstance(p, str) and not p.isspace()])
         if node.tag == "a":
@@ -186,16 +190,44 @@ def measure(root: Node) -> list[Node]:
     return nodes
 
 
+def _path(node: Node) -> list[Node]:
+    """A node and all that it is in, up to the root."""
+    path = [node]
+    while path[-1].parent is not None:
+        path.append(path[-1].parent)
+    return path
+
+
+def _skip_forms(nodes: list[Node]) -> bool:
+    """Skip the forms that don't hold the article; whether there were any.
+
+    The article is in a form that contains the subtree with the largest density sum, or that gives
+    this subtree most of its sum. A form beside an <article> or <main> never holds it.
+    """
+    forms = [n for n in nodes if n.tag == "form"]
+    if not forms:
+        return False
+    best = max(nodes, key=lambda n: n.total)
+    holding = set(_path(best)) if best.total else set()
+    holding.update(f for f in forms if f.parent is best and f.density > best.total / 2)
+    tops = [n for n in nodes if n.tag in ("article", "main") and n.chars > n.link_chars]
+    around = {up for n in tops for up in _path(n)}
+    for form in forms:
+        beside = tops and form not in around and not any(up.tag in ("article", "main") for up in _path(form))
+        form.skipped = form not in around and (form not in holding or bool(beside))
+    return any(f.skipped for f in forms)
+
+
 def main_text(page: str) -> str:
     """The blocks of a page's article, joined by line feeds."""
-    nodes = measure(parse(page))
-    root = nodes[0]
+    root = parse(page)
+    nodes = measure(root)
+    if _skip_forms(nodes):
+        nodes = measure(root)
     best = max(nodes, key=lambda n: n.total)
     if not best.total:
         return "\n".join(_blocks(root))
-    path = [best]
-    while path[-1].parent is not None:
-        path.append(path[-1].parent)
+    path = _path(best)
     threshold = min(n.density for n in path if n.tag != "html" or n is best)
     top = next((n for n in path if n.tag in ("article", "main")), None)
     if top is None:
@@ -235,7 +267,7 @@ def _blocks(top: Node) -> Iterator[str]:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """The article of every page, without menus, headers, footers, side parts, adverts, forms and comments.
+    """The article of every page, without menus, headers, footers, side parts, adverts, comments and forms beside it.
 
     Takes `page_id`, `url` and `html`; other columns are ignored. Returns one row per input row:
     `page_id`, `url` and `text`, whose blocks stand in page order, one a line, with character

@@ -68,6 +68,10 @@ def test_url_verdicts(spark):
         ("<body><nav><a href=1>A menu</a></nav><article><h1>Title</h1><p>One<br>two <b>three<p>Four &lt;b&gt;</article><footer>Foot</footer>", "Title\nOne two three\nFour <b>"),
         ("<div class='cookie-notice'><p>We use cookies on this page and ask you to accept them.</div><div id=main><p>The first paragraph of the text.<p>The second one.</div><div id=comments><p>A reader says a lot about the text here.</div>", "The first paragraph of the text.\nThe second one."),
         ("<div id=page class=has-sidebar><form action=/><main><p>Inside a form that holds the page.</main></form><aside>Side</aside></div>", "Inside a form that holds the page."),
+        ("<body><form id=form1><input type=hidden><div><a href=/>Home</a></div><div id=content><h1>Title</h1><p>The first paragraph of the text.<p>The second one.</div></form>", "Title\nThe first paragraph of the text.\nThe second one."),
+        ("<body><form>A page of plain text<br>in a form</form>", "A page of plain text in a form"),
+        ("<div><h1>Title</h1><p>The first paragraph of the text.<p>The second one.<form><label>Find</label><input></form></div>", "Title\nThe first paragraph of the text.\nThe second one."),
+        ("<article><p>A short text.</article><form><p>All that a reader agrees to by sending this.<p>And a lot more of it.</form>", "A short text."),
     ],
 )
 def test_main_text(page, text):
