@@ -35,6 +35,17 @@ def test_licenses_in_wrapped_and_plain_texts(spark):
     assert scan_licenses(_table(spark, ["x"]).where("false")).count() == 0
 
 
+def test_licenses_inside_lines_and_across_blocks(spark):
+    around = " ".join(f"word{i}" for i in range(90))
+    flat = f"{around} {' '.join(LICENSE_TEXTS['MIT'].split())} {around}"
+    notice = "Copyright 2024 Example Authors. Licensed under the MIT License."
+    found = scan_licenses(_table(spark, [flat, notice, "A title\n\n" + LICENSE_TEXTS["BSD-3-Clause"] + "\n\nThe end", LICENSE_TEXTS["BSD-2-Clause"]])).collect()
+    of = lambda i: [(r["unit"], r["position"], r["license"]) for r in found if r["doc_id"] == i]
+    assert of(0) == [("window", 90, "MIT")] and of(1) == [("window", 4, "MIT")]
+    assert ("window", 2, "BSD-3-Clause") in of(2) and {x[2] for x in of(2)} == {"BSD-3-Clause"} and len(of(2)) == 6
+    assert {x[2] for x in of(3)} == {"BSD-2-Clause"}
+
+
 def test_languages_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
