@@ -4,7 +4,7 @@ Documents are cut into short passages. Their TF-IDF vectors are taken over the w
 benchmark, since no other word can make a passage like an item, and reduced to a latent space by a
 randomised singular value decomposition: every task multiplies its passages with the same random
 matrix and back, Spark adds up the products, and an orthogonal basis of the sum spans the space.
-Passages near an item there are candidates. The longest common subsequence of words then tells how
+Passages near an item there are candidates, and so are those that share a run of words with it. The longest common subsequence of words then tells how
 much of the item a candidate really holds, and a reworded item must have its answer there too.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.llm.components import saved
-from reportkit.llm.words import read_words, text_chunks
+from reportkit.llm.words import read_words, run_hashes, text_chunks
 from reportkit.operators.joins import bounded_broadcast
 from reportkit.session import scratch_dir
 
@@ -37,7 +37,7 @@ NEAR = 0.4
 COPIED, REWORDED = 0.8, 0.6
 #: Without answers of their own, items end with the answer: this share of their words.
 ANSWER = 0.2
-#: Shorter items say too little to be told from ordinary text.
+#: Shorter items are found only where they stand word for word; it is also the length of a shared run.
 LEAST_WORDS = 8
 #: Items searched for at a time; it bounds what every task gets.
 BLOCK_ITEMS = 2000
@@ -63,7 +63,7 @@ def _read_items(table: pa.Table) -> Items:
     cut = lambda r: [np.searchsorted(words, r.hashes[a:b]) for a, b in zip(r.first, r.first[1:])]
     terms, answers = cut(read[0]), cut(read[1])
     answers = [a if len(a) else t[len(t) - max(round(ANSWER * len(t)), 1) :] for a, t in zip(answers, terms)]
-    keep = [i for i, t in enumerate(terms) if len(t) >= LEAST_WORDS]
+    keep = [i for i, t in enumerate(terms) if len(t)]
     ids = batch["item_id"].to_pylist()
     return Items([ids[i] for i in keep], [terms[i] for i in keep], [answers[i] for i in keep], words)
 
@@ -128,7 +128,7 @@ def _weights(tokens: DataFrame, items: Items) -> np.ndarray:
     total, counts = max(counts[size], 1), counts[:size]
     idf = np.log((1 + total) / (1 + counts)) + 1e-3
     weights = np.where(counts <= COMMON * total, idf, 0)
-    for terms in items.terms:
+    for terms in (t for t in items.terms if len(t) >= LEAST_WORDS):
         rarest = np.unique(terms)
         rarest = rarest[np.argsort(counts[rarest], kind="stable")[:KEPT_TERMS]]
         weights[rarest] = idf[rarest]
@@ -227,10 +227,34 @@ def _find(space: np.ndarray, items: Items):
     return queries.T, item_of
 
 
+def _item_runs(items: Items, item_of: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the items' runs of LEAST_WORDS words, and of whole shorter items, by length, with the first query of each."""
+    runs: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for item, query in zip(*np.unique(item_of, return_index=True)):
+        length = min(len(items.terms[item]), LEAST_WORDS)
+        hashes = np.unique(run_hashes(items.terms[item].astype(np.uint64), length))
+        runs.setdefault(length, []).append((hashes, np.full(len(hashes), query)))
+    joined = {length: [np.concatenate(x) for x in zip(*found)] for length, found in runs.items()}
+    return {length: (h[np.argsort(h, kind="stable")], q[np.argsort(h, kind="stable")]) for length, (h, q) in joined.items()}
+
+
+def _shared_runs(runs: tuple[np.ndarray, np.ndarray], length: int, term: np.ndarray, places: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of words of the texts are runs of items: the first word of each, and the query."""
+    n = max(len(term) - length + 1, 0)
+    begin = np.flatnonzero((places[length - 1 :][:n] - places[:n] == length - 1) & (rows[length - 1 :][:n] == rows[:n]))
+    found = run_hashes(term.astype(np.uint64), length)[begin]
+    low, high = np.searchsorted(runs[0], found), np.searchsorted(runs[0], found, side="right")
+    counts = high - low
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(begin, counts), runs[1][np.repeat(low, counts) + nth]
+
+
 def _search(held):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space, items = held.value
         queries, item_of = _find(space, items)
+        runs = _item_runs(items, item_of)
+        long = np.array([len(items.terms[i]) >= LEAST_WORDS for i in item_of])
         weighty = space.any(axis=1)
         for batch in _slices(batches):
             passage, term, first = _passages(batch)
@@ -242,10 +266,21 @@ def _search(held):
             pairs = sums[:-1] + sums[1:]
             norms = np.maximum(np.linalg.norm(pairs, axis=1), 1e-9)
             cosine = pairs @ queries / norms[:, None]
-            at, query = np.nonzero(cosine >= NEAR)
+            at, query = np.nonzero((cosine >= NEAR) & long)
             leaks: dict[tuple[int, int], tuple] = {}
             cuts = np.searchsorted(passage, first)
             places = np.frombuffer(b"".join(batch.column("positions").to_pylist()), dtype=np.int32)
+            rows_of = np.repeat(np.arange(batch.num_rows), np.diff(cuts))
+            for length, known in runs.items():
+                words, queries_of = _shared_runs(known, length, term, places, rows_of)
+                if length == LEAST_WORDS:
+                    pairs_of = np.unique(np.concatenate((at * len(item_of) + query, passage[words] * len(item_of) + queries_of)))
+                    at, query = pairs_of // len(item_of), pairs_of % len(item_of)
+                    continue
+                for word, q in zip(words.tolist(), queries_of.tolist()):
+                    found = (1.0, float(cosine[passage[word], q]), int(places[word]), int(places[word]) + length - 1)
+                    key = int(rows_of[word]), int(item_of[q])
+                    leaks[key] = max(leaks.get(key, found), found)
             for row, p, q in zip((np.searchsorted(first, at, side="right") - 1).tolist(), at.tolist(), query.tolist()):
                 item = int(item_of[q])
                 terms, reach = items.terms[item], len(items.terms[item])
@@ -277,7 +312,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     `version` (a hash of the text, which tells apart rows that repeat a doc_id), `similarity` (the
     latent cosine), `shared` (the part of the item's words that the document has in order) and the
     words `first_word` to `last_word` between which it stands. Case and punctuation don't count. Null
-    and empty texts hold nothing, and items of fewer than LEAST_WORDS words are not searched for.
+    and empty texts hold nothing. Items of fewer than LEAST_WORDS words are found only word for word.
     Repeated rows are found each, and of items with equal texts every one is reported.
     """
     spark = docs.sparkSession

@@ -133,3 +133,12 @@ def test_benchmark_items_are_found(spark):
     kept = drop_leaks(table, benchmark)
     assert kept.columns == table.columns and {r["doc_id"] for r in kept.collect()} == {*range(len(texts) + 2)} - {d for d, _ in want}
     assert find_leaks(table, benchmark.where("false")).count() == 0 and find_leaks(table.where("false"), benchmark).count() == 0
+
+
+def test_copies_beside_repeated_words_and_short_items(spark):
+    # Made-up items; a word of the first one is repeated all around its copy.
+    item = "which small river flows past the old stone mill before it meets the wide northern lake"
+    benchmark = spark.createDataFrame([(1, item), (2, "name the tallest tower")], "item_id long, text string")
+    noise = " ".join(["mill"] * 60)
+    docs = [f"{noise} {item} {noise}", "Please name the tallest tower, he said.", "name the very tallest tower", noise] + [f"word{i} lake and river" for i in range(40)]
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(_table(spark, docs), benchmark).collect()} == {(0, 1), (1, 2)}
