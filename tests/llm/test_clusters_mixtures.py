@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from reportkit.llm.source_mixture import mix_sources
 from reportkit.llm.vector_clusters import cluster_vectors
 
 
@@ -56,3 +57,63 @@ def test_no_vectors_no_clusters(spark):
     for vectors in (table, table.where("false")):
         found = cluster_vectors(vectors, size=2, clusters=3, rounds=2)
         assert found.count() == 0 and found.columns[-1] == "centroid"
+
+
+def _targets(sizes, weights, most):
+    """Share by weight, cut what is above, and share the excess again."""
+    order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    target, rest = dict.fromkeys(order, 0.0), float(sum(sizes.values()))
+    while rest > 1e-9:
+        free = [s for s in order if target[s] < most * sizes[s]]
+        shares = {s: rest * weight[s] / sum(weight[f] for f in free) for s in free}
+        rest = 0.0
+        for s, share in shares.items():
+            target[s] += share
+            if target[s] > most * sizes[s]:
+                rest += target[s] - most * sizes[s]
+                target[s] = most * sizes[s]
+    return target
+
+
+@pytest.fixture(scope="module")
+def texts():
+    """Made-up texts of very different lengths from sources of very different sizes."""
+    rnd = random.Random(5)
+    rows = []
+    for source, n in (("a", 1500), ("b", 300), ("B", 40), ("c", 3), ("é", 200), ("z", 90), (None, 150), ("none", 0)):
+        rows += [(len(rows) + i, " \t".join(["w"] * int(rnd.paretovariate(0.9) * 5 % 4000)), source) for i in range(n)]
+    return [*rows, (9000, None, "a"), (9001, "", "blank"), (9002, "\n", "blank"), rows[0], rows[0], (None, "a b c", "b"), (9003, "é ß", "b")]
+
+
+@pytest.mark.parametrize("preference", [None, "liked"])
+def test_each_source_comes_near_its_target(spark, texts, preference):
+    table = spark.createDataFrame(texts, "doc_id long, text string, source string").withColumn("liked", F.expr("1 + doc_id % 2")).withColumn("place", F.lit("x")).withColumn("size", F.lit("x"))
+    found = mix_sources(table.repartition(5), (5, 2, 1), most=3, preference=preference).collect()
+    size = {(i, s): len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t, s in texts}
+    assert sorted((str(i), len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))) for i, t, _ in texts) == sorted((str(r["doc_id"]), r["size"]) for r in found)
+    sizes = defaultdict(int)
+    for i, t, s in texts:
+        sizes[s] += size[i, s]
+    want = _targets(sizes, (5, 2, 1), 3)
+    source = {i: s for i, _, s in texts}
+    taken = defaultdict(int)
+    for r in found:
+        s = source[r["doc_id"]]
+        assert r["source_size"] == sizes[s] and r["target"] == pytest.approx(want[s])
+        assert 0 <= r["taken"] <= 3 * r["size"] and (r["size"] == 0 or r["taken"] % r["size"] == 0)
+        taken[s] += r["taken"]
+    if preference is None:
+        for s, n in taken.items():
+            assert abs(n - want[s]) <= max(0.02 * want[s], 30), (s, n, want[s])
+    else:
+        copies = [[r["taken"] / r["size"] for r in found if r["size"] and source[r["doc_id"]] == "a" and r["doc_id"] % 2 == odd] for odd in (0, 1)]
+        assert sum(copies[1]) / len(copies[1]) > 1.5 * sum(copies[0]) / len(copies[0])
+    again = mix_sources(table.repartition(3), (5, 2, 1), most=3, preference=preference).collect()
+    assert sorted(map(str, found)) == sorted(map(str, again))
+
+
+def test_nothing_to_mix(spark, texts):
+    table = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    assert mix_sources(table.where("false"), (1,)).count() == 0
+    assert [r["taken"] for r in mix_sources(table.where("source = 'blank'"), (5, 2)).collect()] == [0, 0]
