@@ -339,7 +339,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that hold no benchmark item; see `find_leaks`."""
-    key = F.xxhash64("doc_id", text_version(F.col("text")))
+    key = F.xxhash64(F.col("doc_id").cast("long"), text_version(F.col("text")))
     leaks = find_leaks(docs, benchmark).select(F.xxhash64("doc_id", "version").alias("leak")).distinct()
     leaks = bounded_broadcast(saved(leaks, scratch_dir(docs.sparkSession, "decontamination")))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"))

@@ -21,6 +21,7 @@ from reportkit.llm.words import mix, read_bytes, text_chunks
 GRAMS = (3, 5)
 #: Slots of the filter and slots for each n-gram.
 SLOTS, HASHES = 1 << 22, 3
+WORD_BITS = 64
 #: An n-gram is typical of a language when it is at least this often there, against the language
 #: where it is most frequent, and when the learned texts hold it so many times.
 TYPICAL, LEAST_COUNT = 0.35, 3
@@ -37,7 +38,7 @@ _LETTERS[ord("a") : ord("z") + 1] = _LETTERS[ord("A") : ord("Z") + 1] = np.arang
 
 
 class LanguageFilter(NamedTuple):
-    """Languages, the most frequent one first; bit b of a slot stands for language b."""
+    """Languages, the most frequent one first; a slot has one bit for each, in as many rows as its words need."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -84,15 +85,13 @@ def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) ->
     """Learn a filter from rows of `doc_id`, `text` and `lang`; rows without text or lang don't count.
 
     About `documents` rows are used, all if there are fewer. Each language has an equal share of them,
-    so a rare one is learned from all its rows. At most 64 languages are supported.
+    so a rare one is learned from all its rows. Each 64 languages take another word in every slot.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(F.col("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     measured = lambda rows: rows.groupBy("lang").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size")).collect()
     groups = measured(labelled)
     sizes = {r["lang"]: r["n"] for r in groups}
     languages = tuple(sorted(sizes, key=lambda x: (-sizes[x], x)))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; the filter holds 64")
     if sum(sizes.values()) > documents:
         limits = {x: (share << 40) // sizes[x] for x, share in _shares(sizes, documents).items()}
         limit = F.element_at(F.create_map(*[F.lit(v) for pair in limits.items() for v in pair]), F.col("lang"))
@@ -113,25 +112,33 @@ def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) ->
     length = F.element_at(F.array(*[F.lit(float(lengths.get(x) or 1)) for x in languages] or [F.lit(1.0)]), F.col("language").cast("int") + 1)
     rates = counts.withColumn("rate", F.col("n") / length)
     rates = rates.groupBy("gram").agg(F.sum("n").alias("n"), F.max("rate").alias("most"), F.collect_list(F.struct("language", "rate")).alias("rates")).where(F.col("n") >= LEAST_COUNT)
-    bit = F.aggregate("rates", F.lit(0).cast("long"), lambda mask, x: F.when(x["rate"] >= TYPICAL * F.col("most"), mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x["language"].cast("int")))).otherwise(mask))
-    learned = rates.select("gram", bit.alias("mask")).toArrow()
-    slots = np.zeros(SLOTS, dtype=np.uint64)
-    masks = learned["mask"].to_numpy().view(np.uint64)
+    words = range(-(-len(languages) // WORD_BITS) or 1)
+
+    def mask(word: int) -> Column:
+        """The bits of the languages that an n-gram is typical of, as far as they are in this word."""
+        own = lambda x: (x["rate"] >= TYPICAL * F.col("most")) & (F.floor(x["language"] / WORD_BITS) == word)
+        bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), (x["language"] % WORD_BITS).cast("int"))
+        return F.aggregate("rates", F.lit(0).cast("long"), lambda bits, x: F.when(own(x), bits.bitwiseOR(bit(x))).otherwise(bits))
+
+    learned = rates.select("gram", *[mask(word).alias(f"mask{word}") for word in words]).toArrow()
+    slots = np.zeros((len(words), SLOTS), dtype=np.uint64)
     for place in _places(learned["gram"].to_numpy().view(np.uint64)):
-        np.bitwise_or.at(slots, place, masks)
-    filled = np.array([np.count_nonzero(slots >> np.uint64(i) & np.uint64(1)) / SLOTS for i in range(len(languages))])
-    return LanguageFilter(languages, slots.astype(np.min_scalar_type((1 << len(languages)) - 1)), filled**HASHES)
+        for word in words:
+            np.bitwise_or.at(slots[word], place, learned[f"mask{word}"].to_numpy().view(np.uint64))
+    filled = np.array([np.count_nonzero(slots[i // WORD_BITS] >> np.uint64(i % WORD_BITS) & np.uint64(1)) / SLOTS for i in range(len(languages))])
+    return LanguageFilter(languages, slots.astype(np.min_scalar_type((1 << min(len(languages), WORD_BITS)) - 1)), filled**HASHES)
 
 
 def _predict(known: LanguageFilter, texts: pa.Array) -> tuple[list[str], np.ndarray]:
     grams, rows = _grams(texts)
-    masks = np.full(len(grams), -1, dtype=np.int64).astype(known.slots.dtype)
+    masks = np.full((len(known.slots), len(grams)), -1, dtype=np.int64).astype(known.slots.dtype)
     for place in _places(grams):
-        masks &= known.slots[place]
+        for word, slots in enumerate(known.slots):
+            masks[word] &= slots[place]
     total = np.bincount(rows, minlength=len(texts))
     votes = np.zeros((len(texts), max(len(known.languages), 1)))
     for i, rate in enumerate(known.false_rates):
-        found = np.bincount(rows, weights=(masks >> masks.dtype.type(i)) & masks.dtype.type(1), minlength=len(texts))
+        found = np.bincount(rows, weights=(masks[i // WORD_BITS] >> masks.dtype.type(i % WORD_BITS)) & masks.dtype.type(1), minlength=len(texts))
         votes[:, i] = np.maximum(found - rate * total, 0) / (1 - rate)
     best = votes.argmax(axis=1)
     score = np.minimum(votes[np.arange(len(texts)), best] / np.maximum(total, 1), 1.0)

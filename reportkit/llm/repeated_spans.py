@@ -31,7 +31,8 @@ ANCHOR = WINDOW - PERIOD + 1
 
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
 _RECORDS = "part int, keys binary, docs binary, versions binary, positions binary, settled binary"
-_FOUND = "doc_id long, version int, positions binary"
+_FOUND = "doc_id long, found array<struct<version int, positions binary>>"
+_FOUND_ARROW = pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("versions", pa.binary()), ("positions", pa.binary())])
 
 
 def _versions(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -82,8 +83,8 @@ def _send(buffer: list[tuple[np.ndarray, ...]], judge: Callable, key_type: type,
     yield from pack(keys[order], {"keys": keys[order].astype(key_type), "docs": docs[order], "versions": versions[order], "positions": positions[order], "settled": settled}, ranges)
 
 
-def _settle(judge: Callable, key_type: type) -> Callable[[pa.Table], pa.Table]:
-    """Settle the records of one range of keys, and list the positions found by document."""
+def _settle(judge: Callable, key_type: type, doc_ranges: int) -> Callable[[pa.Table], pa.Table]:
+    """Settle the records of one range of keys, and pack the positions found by range of documents."""
 
     def settle(table: pa.Table) -> pa.Table:
         keys, docs = unpack(table["keys"], key_type), unpack(table["docs"], np.int64)
@@ -94,21 +95,32 @@ def _settle(judge: Callable, key_type: type) -> Callable[[pa.Table], pa.Table]:
         order = open_[np.lexsort((docs[open_], keys[open_]))]
         if len(order):
             found[order] |= judge(keys, docs, order)[0]
-        docs, versions, positions = docs[found], versions[found], positions[found]
-        order = np.lexsort((positions, versions, docs))
-        docs, versions, positions = docs[order], versions[order], positions[order]
-        start = np.flatnonzero(np.diff(_runs(docs, versions), prepend=-1)) if len(docs) else np.zeros(0, np.int64)
-        offsets = (np.append(start, len(docs)) * 4).astype(np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(positions))])
-        return pa.table({"doc_id": docs[start], "version": versions[start], "positions": packed})
+        order = np.flatnonzero(found)
+        order = order[np.lexsort((positions[order], versions[order], docs[order]))]
+        docs = docs[order]
+        packed = list(pack(mix(docs.view(np.uint64)), {"docs": docs, "versions": versions[order], "positions": positions[order]}, doc_ranges))
+        return pa.Table.from_batches(packed, _FOUND_ARROW)
 
     return settle
 
 
+def _by_document(table: pa.Table) -> pa.Table:
+    """Nest the positions found in one range of documents: a row for each document."""
+    docs, versions, positions = unpack(table["docs"], np.int64), unpack(table["versions"], np.int32), unpack(table["positions"], np.int32)
+    order = np.lexsort((positions, versions, docs))
+    docs, versions, positions = docs[order], versions[order], np.ascontiguousarray(positions[order])
+    text = np.flatnonzero(np.diff(_runs(docs, versions), prepend=-1))
+    packed = pa.Array.from_buffers(pa.binary(), len(text), [None, pa.py_buffer((np.append(text, len(docs)) * 4).astype(np.int32)), pa.py_buffer(positions)])
+    first = np.flatnonzero(np.diff(_runs(docs[text]), prepend=-1))
+    found = pa.StructArray.from_arrays([pa.array(versions[text]), packed], ["version", "positions"])
+    return pa.table({"doc_id": docs[text][first], "found": pa.ListArray.from_arrays(pa.array(np.append(first, len(text)).astype(np.int32)), found)})
+
+
 def _found(records: DataFrame, judge: Callable, key_type: type) -> DataFrame:
     """Per document, the positions found in every range of keys."""
-    found = records.groupBy("part").applyInArrow(_settle(judge, key_type), _FOUND)
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("version", "positions")).alias("found"))
+    doc_ranges = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = records.groupBy("part").applyInArrow(_settle(judge, key_type, doc_ranges), "part int, docs binary, versions binary, positions binary")
+    return found.groupBy("part").applyInArrow(_by_document, _FOUND)
 
 
 def _positions(found: list[dict] | None, version: int) -> np.ndarray:

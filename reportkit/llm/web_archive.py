@@ -81,6 +81,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     The payload is the page in UTF-8, empty for null. Of equal payloads of at least REVISIT_BYTES
     the record with the largest page_id holds it, and the others are revisits of that record.
     Archives go to new files in `folder`, which all executors must reach; so does the list of captures.
+    Keys are listed as URLs stand in the records, with white space and control characters escaped.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
@@ -102,7 +103,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 starts.append(at)
                 sizes.append(len(member))
                 at += len(member)
-            yield pa.RecordBatch.from_arrays([chunk.column("url_key"), chunk.column("page_id"), pa.array([path] * len(sizes)), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())], ["url_key", "page_id", "file", "start", "size"])
+            keys = [_header(key) for key in chunk.column("url_key").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), chunk.column("page_id"), pa.array([path] * len(sizes)), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())], ["url_key", "page_id", "file", "start", "size"])
         if out is not None:
             out.close()
 
@@ -132,7 +134,7 @@ def write_index(captures: DataFrame, folder: str) -> CaptureIndex:
                     system.create_dir(name.rpartition("/")[0], recursive=True)
                     out = system.open_output_stream(name, compression=None)
                 page = "" if row["page_id"] is None else row["page_id"]
-                lines.append((_header(row["url_key"]), page, row["file"], row["start"], row["size"]))
+                lines.append((row["url_key"], page, row["file"], row["start"], row["size"]))
                 if len(lines) == BLOCK_CAPTURES:
                     flush()
         if out is not None:
@@ -150,7 +152,10 @@ def write_index(captures: DataFrame, folder: str) -> CaptureIndex:
 
 
 def find_captures(keys: DataFrame, index: CaptureIndex) -> DataFrame:
-    """All captures of the URLs whose keys are in the column `url_key`; a repeated key counts once."""
+    """All captures of the URLs whose keys are in the column `url_key`; a repeated key counts once.
+
+    White space and control characters in keys are equal to their percent escapes.
+    """
     firsts = [k.encode() for k in index.first_keys]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +190,7 @@ def find_captures(keys: DataFrame, index: CaptureIndex) -> DataFrame:
                     found += lines.get(key, ())
             yield pa.RecordBatch.from_pylist([dict(zip(("url_key", "page_id", "file", "start", "size"), x)) for x in found], schema=_CAPTURE_ARROW)
 
-    wanted = keys.select("url_key").where("url_key IS NOT NULL").distinct().mapInArrow(route, "shard string, url_key string")
+    wanted = keys.select("url_key").where("url_key IS NOT NULL").distinct().mapInArrow(route, "shard string, url_key string").distinct()
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return wanted.repartitionByRange(tasks, "shard", "url_key").sortWithinPartitions("shard", "url_key").mapInArrow(search, _CAPTURE)
 

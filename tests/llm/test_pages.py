@@ -33,6 +33,15 @@ def test_archive_round_trip(spark, scratch):
     assert sorted(r["page_id"] for r in one.collect()) == [1, 2, 6]
 
 
+def test_escaped_urls_over_several_blocks(spark, scratch):
+    # A space sorts before "!" but its escape after it.
+    urls = [f"http://a.org/{mark}{i}" for mark in (" ", "!", "%20", "~") for i in range(1500)]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], PAGES)
+    index = write_index(write_archives(pages, f"{scratch}/records"), f"{scratch}/index")
+    found = find_captures(pages.select(url_key(pages["url"]).alias("url_key")), index)
+    assert sorted(r["page_id"] for r in found.collect()) == list(range(len(urls)))
+
+
 def test_archive_of_no_pages(spark, scratch):
     none = spark.createDataFrame([], PAGES)
     index = write_index(write_archives(none, f"{scratch}/records"), f"{scratch}/index")

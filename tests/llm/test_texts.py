@@ -69,6 +69,15 @@ def test_odd_texts_and_languages(spark):
     assert kept.columns == mixed.columns and {r["doc_id"] for r in kept.collect()} == {*range(10), 92}
 
 
+def test_two_hundred_languages(spark):
+    # Made-up languages: each has words of its own.
+    words = lambda i: [chr(97 + i % 26) + chr(97 + i // 26) + chr(97 + k % 26) * 2 + "xyz"[k % 3] for k in range(8)]
+    rows = [(i * 3 + k, " ".join(words(i) * 3), f"made-up {i}") for i in range(200) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(docs, learn_languages(docs)).collect()
+    assert sum(r["lang"] == r["lang_pred"] for r in found) >= 0.98 * len(rows)
+
+
 def test_rare_languages_are_learned_in_large_tables(spark):
     # Made-up words in two scripts; one document in a hundred is in the rare language.
     rnd = random.Random(7)
@@ -132,6 +141,7 @@ def test_benchmark_items_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in find_leaks(table, benchmark).collect()} == want
     kept = drop_leaks(table, benchmark)
     assert kept.columns == table.columns and {r["doc_id"] for r in kept.collect()} == {*range(len(texts) + 2)} - {d for d, _ in want}
+    assert drop_leaks(table.withColumn("doc_id", F.col("doc_id").cast("int")), benchmark).count() == kept.count()
     assert find_leaks(table, benchmark.where("false")).count() == 0 and find_leaks(table.where("false"), benchmark).count() == 0
 
 
