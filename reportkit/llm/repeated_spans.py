@@ -118,7 +118,8 @@ def _by_document(table: pa.Table) -> pa.Table:
 
 def _found(records: DataFrame, judge: Callable, key_type: type) -> DataFrame:
     """Per document, the positions found in every range of keys."""
-    doc_ranges = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Positions found take far less room than records, so they need fewer ranges.
+    doc_ranges = -(-key_ranges(records.sparkSession) // 8)
     found = records.groupBy("part").applyInArrow(_settle(judge, key_type, doc_ranges), "part int, docs binary, versions binary, positions binary")
     return found.groupBy("part").applyInArrow(_by_document, _FOUND)
 
