@@ -50,11 +50,16 @@ def validate_submissions(submissions: DataFrame) -> DataFrame:
 
 def valid_submissions(submissions: DataFrame) -> DataFrame:
     """Distinct, well-formed, valid submissions with their header fields and dataValues map."""
-    checked = validate_submissions(submissions).filter(F.col("valid"))
+    return report_fields(validate_submissions(submissions).filter(F.col("valid")))
+
+
+def report_fields(checked: DataFrame, *keep: str) -> DataFrame:
+    """Header fields and dataValues map of checked submissions, beside the columns ``keep``."""
     return checked.select(
         "submission_id",
         "received_at",
         "source_app",
+        *keep,
         string_field(F.col("doc"), "orgUnit").alias("org_unit"),
         string_field(F.col("doc"), "period").alias("period"),
         string_field(F.col("doc"), "dataSet").alias("data_set"),
@@ -92,8 +97,12 @@ INTAKE_COLUMNS = ["submission_id", "code", "org_unit", "period", "data_set", "da
 
 def accepted_values(submissions: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default") -> tuple[DataFrame, DataFrame]:
     """(accepted data values, unmapped keys) of valid submissions recoded in a scope."""
-    values = explode_values(valid_submissions(submissions))
-    mapped, unmapped = recode_values(values, mappings, source, instance)
+    return accepted_values_of(valid_submissions(submissions), mappings, source, instance)
+
+
+def accepted_values_of(valid: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default") -> tuple[DataFrame, DataFrame]:
+    """:func:`accepted_values` of submissions that are parsed already (rows of :func:`valid_submissions`)."""
+    mapped, unmapped = recode_values(explode_values(valid), mappings, source, instance)
     return mapped.select(*INTAKE_COLUMNS), unmapped
 
 
@@ -115,13 +124,17 @@ def map_codes(submissions: DataFrame, mappings: DataFrame, source: str = "defaul
 
 
 def build_value_sets(submissions: DataFrame, mappings: DataFrame, complete_date: str) -> DataFrame:
-    """One data value set per valid submission, values sorted, empty when nothing maps.
+    """One data value set per valid submission, values sorted, empty when nothing maps."""
+    return value_sets_of(valid_submissions(submissions), mappings, complete_date)
+
+
+def value_sets_of(valid: DataFrame, mappings: DataFrame, complete_date: str) -> DataFrame:
+    """:func:`build_value_sets` of submissions that are parsed already (rows of :func:`valid_submissions`).
 
     One pass: every key (``explode_outer`` keeps reports without keys) is
     looked up, and a single aggregation by submission nests the mapped values
     next to the report header.
     """
-    valid = valid_submissions(submissions)
     keys = valid.select("submission_id", "data_set", "period", "org_unit", F.explode_outer("values").alias("code", "_v"))
     _, value = render_variant(F.col("_v"))
     keys = keys.withColumn("value", value).drop("_v")
