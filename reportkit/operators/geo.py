@@ -101,31 +101,49 @@ def area_covers(rings: Column, point: Column) -> Column:
     return F.exists(rings, lambda r: ring_covers(r, point[0], point[1]))
 
 
-def _cells(rings: Column, size: float) -> Column:
-    """Grid cells (cx, cy) of the area's bounding box."""
-    xs = F.flatten(F.transform(rings, lambda r: F.transform(r, lambda p: p[0])))
-    ys = F.flatten(F.transform(rings, lambda r: F.transform(r, lambda p: p[1])))
-    x0, x1 = F.floor(F.array_min(xs) / size), F.floor(F.array_max(xs) / size)
-    y0, y1 = F.floor(F.array_min(ys) / size), F.floor(F.array_max(ys) / size)
-    return F.flatten(F.transform(F.sequence(x0, x1), lambda cx: F.transform(F.sequence(y0, y1), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
+#: Smallest cells, as a power of two: areas without extent are listed there.
+FINEST = -24
 
 
-def points_in_units(org_units: DataFrame, level: int = 4, cell: float = 0.25) -> DataFrame:
+def _place(x: Column, exponent: Column) -> Column:
+    """Number of the cell of size ``2 ** exponent`` that holds coordinate ``x``."""
+    return F.floor(x / F.pow(F.lit(2.0), exponent))
+
+
+def area_cells(areas: DataFrame) -> DataFrame:
+    """The grid cells of every area's bounding box, as ``exponent``, ``cx`` and ``cy``.
+
+    Cells are as large as the area: the smallest power of two that spans the box. So an area has four
+    cells at most, whatever its size and the unit of its coordinates.
+    """
+    def coordinates(i: int) -> Column:
+        return F.flatten(F.transform("rings", lambda ring: F.transform(ring, lambda position: position[i])))
+
+    axes = {f"{axis}{k}": of(coordinates(i)) for i, axis in enumerate("xy") for k, of in enumerate((F.array_min, F.array_max))}
+    boxed = materialize(areas, **axes).dropna(subset=list(axes))
+    extent = F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"), F.lit(2.0**FINEST))
+    boxed = boxed.withColumn("exponent", F.ceil(F.log2(extent)).cast("int"))
+    columns, rows = (F.explode(F.array_distinct(F.array(*[_place(F.col(f"{axis}{k}"), F.col("exponent")) for k in (0, 1)]))) for axis in "xy")
+    return boxed.withColumn("cx", columns).withColumn("cy", rows).drop(*axes)
+
+
+def points_in_units(org_units: DataFrame, level: int = 4) -> DataFrame:
     """For each point unit: does its claimed parent's area cover it, and which ``level`` areas do.
 
-    Candidate areas come from an equi-join on grid cells of size ``cell``
-    degrees (every cell of the area's bounding box); the exact test then runs
-    only on those pairs.
+    Candidate areas come from an equi-join on grid cells (see :func:`area_cells`), one for each cell
+    size that occurs; the exact test then runs only on those pairs.
     """
     g = parse_geometry(org_units.select("id", "parentid", "hierarchylevel", "geometry"))
     points = g.filter(F.col("geometry_type") == "Point").select("id", "parentid", "point")
     areas = g.filter(F.col("geometry_type").isin("Polygon", "MultiPolygon")).select(F.col("id").alias("area_id"), "hierarchylevel", "rings")
     claimed = points.join(areas.select(F.col("area_id").alias("parentid"), F.col("rings").alias("parent_rings")), "parentid", "left")
     claimed = claimed.select("id", "point", F.when(F.col("parent_rings").isNotNull(), area_covers(F.col("parent_rings"), F.col("point"))).alias("claimed_covers"))
-    level_areas = areas.filter(F.col("hierarchylevel") == level).select("area_id", "rings", F.explode(_cells(F.col("rings"), cell)).alias("c"))
-    level_areas = level_areas.select("area_id", "rings", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
-    keyed = points.select("id", "point", F.floor(F.col("point")[0] / cell).alias("cx"), F.floor(F.col("point")[1] / cell).alias("cy"))
-    hits = keyed.join(bounded_broadcast(level_areas), ["cx", "cy"]).filter(area_covers(F.col("rings"), F.col("point")))
+    level_areas = area_cells(areas.filter(F.col("hierarchylevel") == level).select("area_id", "rings"))
+    # Doubles have about two thousand exponents, so this list stays short.
+    exponents = [r["exponent"] for r in level_areas.select("exponent").distinct().collect()]
+    keyed = points.select("id", "point", F.explode(F.lit(exponents).cast("array<int>")).alias("exponent"))
+    keyed = keyed.withColumns({"cx": _place(F.col("point")[0], F.col("exponent")), "cy": _place(F.col("point")[1], F.col("exponent"))})
+    hits = keyed.join(bounded_broadcast(level_areas), ["exponent", "cx", "cy"]).filter(area_covers(F.col("rings"), F.col("point")))
     covering = hits.groupBy("id").agg(F.array_sort(F.collect_set("area_id")).alias("covering_units"))
     out = claimed.join(covering, "id", "left")
     return out.select("id", "claimed_covers", F.coalesce("covering_units", F.array().cast("array<bigint>")).alias("covering_units"))

@@ -8,6 +8,7 @@ import pytest
 from oracle import assert_same, data_dir
 
 from reportkit.operators import changes as C
+from reportkit.operators import geo as G
 from reportkit.plans import orgunits as P
 
 CASES = [
@@ -202,3 +203,18 @@ def test_export_org_metadata_brute_force(spark, scale):
             rings = [[p[:2] for p in ring] for ring in _rings(r.geometry)]
             norm = {"type": kind, "coordinates": [rings[0]] if kind == "Polygon" else [[ring] for ring in rings]}
         assert (json.loads(g.geometry) if g.geometry else None) == norm, r.id
+
+
+def test_areas_of_any_size(spark):
+    # Made-up areas: in metres over a whole country, in degrees, and without extent.
+    square = lambda x, y, size: [[[x, y], [x + size, y], [x + size, y + size], [x, y + size], [x, y]]]
+    areas = {1: square(0, 0, 2e6), 2: square(-5, -5, 10), 3: square(1e5, 1e5, 0.25), 4: square(-180, -90, 360), 5: square(7, 7, 0)}
+    points = [(0, 0), (2e6, 5), (-5, 5), (5.0001, 0), (1e5, 1e5), (1e5 + 0.2, 1e5 + 0.25), (7, 7), (-180, 270), (3e6, 0), (1e300, -1e300)]
+    rows = [(i, None, 4, json.dumps({"type": "Polygon", "coordinates": rings})) for i, rings in areas.items()]
+    rows += [(100 + i, 1, 5, json.dumps({"type": "Point", "coordinates": list(p)})) for i, p in enumerate(points)]
+    rows += [(50, None, 4, '{"type": "Polygon", "coordinates": []}'), (51, None, 4, '{"type": "Polygon", "coordinates": [[]]}'), (52, None, 4, None)]
+    found = {r.id: r for r in G.points_in_units(spark.createDataFrame(rows, "id long, parentid long, hierarchylevel int, geometry string")).collect()}
+    for i, (x, y) in enumerate(points):
+        inside = [a for a, (ring,) in areas.items() if ring[0][0] <= x <= ring[2][0] and ring[0][1] <= y <= ring[2][1]]
+        assert list(found[100 + i].covering_units) == inside and found[100 + i].claimed_covers == (1 in inside), (x, y)
+    assert len(found) == len(points)
