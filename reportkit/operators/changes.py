@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import sys
 from collections.abc import Iterator
 
@@ -46,11 +47,21 @@ def _pointer(path: str) -> list[str]:
     return [p.replace("~1", "/").replace("~0", "~") for p in path[1:].split("/")]
 
 
+def _index(part: str) -> int:
+    """An array index: digits without a leading zero. Python alone would take '-1' for the last element."""
+    if not re.fullmatch("0|[1-9][0-9]*", part):
+        raise ValueError(f"bad array index {part!r}")
+    return int(part)
+
+
+def _step(node, part: str):
+    return node[_index(part)] if isinstance(node, list) else node[part]
+
+
 def _parent(doc, parts):
-    node = doc
-    for p in parts[:-1]:
-        node = node[int(p)] if isinstance(node, list) else node[p]
-    return node
+    for part in parts[:-1]:
+        doc = _step(doc, part)
+    return doc
 
 
 def apply_patch(doc, ops: list[dict]):
@@ -73,7 +84,7 @@ def apply_patch(doc, ops: list[dict]):
             doc = _remove(doc, parts)
         elif kind == "replace":
             _get(doc, parts)
-            doc = _add(_remove(doc, parts), parts, op["value"])
+            doc = _add(_remove(doc, parts) if parts else doc, parts, op["value"])
         else:
             raise ValueError(f"unknown op {kind!r}")
     return doc
@@ -89,10 +100,9 @@ def _same(a, b) -> bool:
 
 
 def _get(doc, parts):
-    node = doc
-    for p in parts:
-        node = node[int(p)] if isinstance(node, list) else node[p]
-    return node
+    for part in parts:
+        doc = _step(doc, part)
+    return doc
 
 
 def _add(doc, parts, value):
@@ -101,7 +111,7 @@ def _add(doc, parts, value):
     parent = _parent(doc, parts)
     key = parts[-1]
     if isinstance(parent, list):
-        idx = len(parent) if key == "-" else int(key)
+        idx = len(parent) if key == "-" else _index(key)
         if idx > len(parent):
             raise IndexError(key)
         parent.insert(idx, value)
@@ -118,7 +128,7 @@ def _remove(doc, parts):
     parent = _parent(doc, parts)
     key = parts[-1]
     if isinstance(parent, list):
-        del parent[int(key)]
+        del parent[_index(key)]
     else:
         del parent[key]
     return doc

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reportkit.functions.columns import materialize
 from reportkit.functions.cron import expand_rule
 from reportkit.functions.text import blank_to_null, first_non_blank
+from reportkit.functions.times import utc_date, utc_hour, utc_minute
 from reportkit.functions.uids import is_uid, stable_uid
 from reportkit.operators.joins import bounded_broadcast
 from reportkit.operators.ordering import with_position
@@ -46,6 +47,11 @@ def select_where(df: DataFrame, columns: list[str], conditions: list[tuple[str,
     return df.filter(cond).select(*columns)
 
 
+def requests_of(ids: list[int] = (), batches: list[str] = (), districts: list[str] = ()) -> Column:
+    """Whether a request has one of the ids, belongs to one of the batches or comes from one of the districts."""
+    return F.coalesce(F.col("id").isin(list(ids)) | F.col("batchid").isin(list(batches)) | F.col("district").isin(list(districts)), F.lit(False))
+
+
 def purge_batches(requests: DataFrame, batch_ids: list[str]) -> tuple[DataFrame, DataFrame]:
     """(remaining, removed) requests for the given batch ids (exact match)."""
     hit = F.col("batchid").isin(batch_ids)
@@ -100,14 +106,14 @@ def with_destination(requests: DataFrame, servers: DataFrame) -> DataFrame:
 
 def window_check(df: DataFrame) -> Column:
     """Whether ``created`` (UTC hour) lies in the destination's inclusive window, no wrap; NULL if unknown."""
-    hour = F.hour("created")
+    hour = utc_hour(F.col("created"))
     return F.when(F.col("dst_id").isNotNull(), (F.col("dst_start_submission_period") <= hour) & (hour <= F.col("dst_end_submission_period")))
 
 
 def in_submission_window(requests: DataFrame, servers: DataFrame) -> DataFrame:
     """Whether each request was created inside its destination's submission hours."""
     df = with_destination(requests, servers)
-    return df.select("id", "destination", F.hour("created").alias("created_hour"), window_check(df).alias("in_window"))
+    return df.select("id", "destination", utc_hour(F.col("created")).alias("created_hour"), window_check(df).alias("in_window"))
 
 
 def allow_list_names(servers: DataFrame) -> DataFrame:
@@ -210,7 +216,8 @@ def match_cron_windows(requests: DataFrame, servers: DataFrame) -> tuple[DataFra
         "allowed",
     ).select("server_id", "minute", F.explode("allowed.hour").alias("hour"), "allowed")
     keys = keys.select("server_id", "minute", "hour", F.col("allowed.day").alias("days"), F.col("allowed.month").alias("months"), F.col("allowed.weekday").alias("weekdays"))
-    ts = requests.select("id", F.minute("created").alias("minute"), F.hour("created").alias("hour"), F.dayofmonth("created").alias("dom"), F.month("created").alias("mon"), (F.dayofweek("created") - 1).alias("dow"))
+    created, day = F.col("created"), utc_date(F.col("created"))
+    ts = requests.select("id", utc_minute(created).alias("minute"), utc_hour(created).alias("hour"), F.dayofmonth(day).alias("dom"), F.month(day).alias("mon"), (F.dayofweek(day) - 1).alias("dow"))
     joined = ts.join(bounded_broadcast(keys), ["minute", "hour"])
     dow_ok = F.array_contains("weekdays", F.col("dow")) | ((F.col("dow") == 0) & F.array_contains("weekdays", F.lit(7)))
     hits = joined.filter(F.array_contains("days", F.col("dom")) & F.array_contains("months", F.col("mon")) & dow_ok)
@@ -222,7 +229,7 @@ def route_requests(named: DataFrame, servers: DataFrame) -> tuple[DataFrame, Dat
 
     ``named`` carries ``source`` and ``destination`` names and ``cc_servers``
     as an array of names. Unknown source or destination rejects the request;
-    unknown cc names are dropped and counted. Missing year, week and month
+    unknown cc names are dropped, counted and listed as ``dropped_names``. Missing year, week and month
     default to the ISO week-year, ISO week and month of ``created`` (UTC).
     """
     ids = bounded_broadcast(servers.select(F.col("name").alias("_name"), F.col("id").alias("_sid")))
@@ -238,29 +245,32 @@ def route_requests(named: DataFrame, servers: DataFrame) -> tuple[DataFrame, Dat
     cc = cc.join(ids, cc["cc_name"] == ids["_name"], "left")
     cc = cc.groupBy("id").agg(
         F.transform(F.array_sort(F.collect_list(F.when(F.col("_sid").isNotNull(), F.struct("pos", "_sid")))), lambda e: e["_sid"]).alias("cc_ids"),
-        F.count_if(F.col("cc_name").isNotNull() & F.col("_sid").isNull()).cast("int").alias("dropped_cc"),
+        F.transform(F.array_sort(F.collect_list(F.when(F.col("cc_name").isNotNull() & F.col("_sid").isNull(), F.struct("pos", "cc_name")))), lambda e: e["cc_name"]).alias("dropped_names"),
     )
+    day = utc_date(F.col("created"))
     routed = ok.join(cc, "id", "left")
     routed = routed.select(
         "id",
         F.col("_src_id").alias("source"),
         F.col("_dst_id").alias("destination"),
         F.coalesce("cc_ids", F.array().cast("array<bigint>")).alias("cc_servers"),
-        F.coalesce("dropped_cc", F.lit(0)).alias("dropped_cc"),
-        F.coalesce(F.col("year"), F.extract(F.lit("YEAROFWEEK"), F.col("created"))).cast("int").alias("year"),
-        F.coalesce(blank_to_null("week"), F.weekofyear("created").cast("string")).alias("week"),
-        F.coalesce(blank_to_null("month"), F.month("created").cast("string")).alias("month"),
+        F.coalesce(F.size("dropped_names"), F.lit(0)).alias("dropped_cc"),
+        F.coalesce("dropped_names", F.array().cast("array<string>")).alias("dropped_names"),
+        F.coalesce(F.col("year"), F.extract(F.lit("YEAROFWEEK"), day)).cast("int").alias("year"),
+        F.coalesce(blank_to_null("week"), F.weekofyear(day).cast("string")).alias("week"),
+        F.coalesce(blank_to_null("month"), F.month(day).cast("string")).alias("month"),
     )
     return routed, rejected
 
 
-def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str = "name") -> DataFrame:
+def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str = "name", insert: bool = True) -> DataFrame:
     """Update existing rows matching incoming rows by ``key``, insert the rest; all columns plus ``action``.
 
     Matched rows take the columns that ``incoming`` has and keep the others,
     id and uid always (action 'updated'); unmatched existing rows stay
     ('unchanged'); new keys get ids from max(id)+1 upward in key order and a
-    stable uid ('inserted'). Columns that ``incoming`` lacks are NULL in them.
+    stable uid ('inserted'), unless the key is the uid. Columns that ``incoming`` lacks are NULL in
+    them. Without ``insert`` rows with new keys are left out.
     """
     taken = [c for c in existing.columns if c in incoming.columns and c not in (key, "id", "uid")]
     inc = incoming.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_in_{c}") for c in taken])
@@ -271,7 +281,10 @@ def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str = "name") -
         F.when(matched, F.lit("updated")).otherwise(F.lit("unchanged")).alias("action"),
     )
     top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
+    if not insert:
+        return old
     new = both.filter(F.col("id").isNull()).select(F.col("_key").alias(key), *[F.col(f"_in_{c}").alias(c) for c in taken])
     new = with_position(new, [F.col(key)], "_n")
-    new = new.withColumns({"id": (F.lit(top) + F.col("_n")).cast("bigint"), "uid": stable_uid(F.col(key), namespace="server"), "action": F.lit("inserted")}).drop("_n")
+    uid = F.col(key) if key == "uid" else stable_uid(F.col(key), namespace="server")
+    new = new.withColumns({"id": (F.lit(top) + F.col("_n")).cast("bigint"), "uid": uid, "action": F.lit("inserted")}).drop("_n")
     return old.unionByName(new, allowMissingColumns=True)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reportkit.operators import changes as C
 from reportkit.operators import geo as G
+from reportkit.operators import metadata as MD
 from reportkit.operators import orgunits as O
-from reportkit.sources.tables import read_table
+from reportkit.sources.tables import read_table, saved
 
 
 def org_unit_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ SELECT id, parent_from_path, parent_by_id, parent_by_registry, parent_from_path
 
 def org_unit_children(spark: SparkSession, base_dir: str, level: int = 3) -> DataFrame:
     """Direct children of every district-level unit."""
-    return O.children_of(read_table(spark, base_dir, "org_units"), level).select("parent_id", "parent_name", "child_id", "child_uid", "child_name")
+    return O.children_of(read_table(spark, base_dir, "org_units"), F.col("hierarchylevel") == level).select("parent_id", "parent_name", "child_id", "child_uid", "child_name")
 
 
 ORG_UNIT_CHILDREN_SQL = """
@@ -108,7 +109,12 @@ def points_in_org_units(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_org_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded units in the destination's metadata shape, with parent references and clean geometry."""
-    units = O.load_check(read_table(spark, base_dir, "org_units")).filter("loaded")
+    # The check is an aggregation over the whole tree; three parts of the export use its result.
+    return unit_metadata(saved(O.load_check(read_table(spark, base_dir, "org_units")).filter("loaded"), "loaded-units"))
+
+
+def unit_metadata(units: DataFrame) -> DataFrame:
+    """Units in the destination's metadata shape; a parent outside ``units`` is NULL."""
     parents = units.select(F.col("id").alias("_pid"), F.col("uid").alias("parent"))
     geo = G.normalize_geometries(units).select(F.col("id").alias("_gid"), F.col("geometry").alias("clean_geometry"))
     df = units.join(parents, units["parentid"] == parents["_pid"], "left").join(geo, units["id"] == geo["_gid"], "left")
@@ -149,17 +155,28 @@ def diff_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_export_org_metadata(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
-    """Write units in the destination's metadata shape, with levels, groups and attributes alongside."""
-    units = read_table(spark, base_dir, "org_units")
-    loaded = O.load_check(units).filter("loaded")
-    export_org_metadata(spark, base_dir).write.json(f"{out_dir}/organisationUnits")
-    loaded.select(F.col("hierarchylevel").alias("level")).distinct().select("level", F.concat(F.lit("Level "), F.col("level").cast("string")).alias("name")).write.json(
-        f"{out_dir}/organisationUnitLevels"
-    )
+    """Write units in the destination's metadata shape, with levels, groups, attributes and members alongside."""
+    loaded = saved(O.load_check(read_table(spark, base_dir, "org_units")).filter("loaded"), "loaded-units")
+    unit_metadata(loaded).write.json(f"{out_dir}/organisationUnits")
+    documents = org_unit_metadata_exports(spark, base_dir)
+    for kind, folder in MD.KINDS.items():
+        documents.filter(F.col("kind") == kind).select("document").write.text(f"{out_dir}/{folder}")
     # Group membership stays a flat table: a group may hold a large share of all units.
-    members = loaded.select(F.col("uid").alias("unit"), F.explode("groups").alias("g")).select(F.col("g.uid").alias("group"), F.col("g.name").alias("name"), "unit")
-    members.select("group", "name").distinct().write.json(f"{out_dir}/organisationUnitGroups")
-    members.select("group", "unit").distinct().write.json(f"{out_dir}/organisationUnitGroupMembers")
-    keys = loaded.select(F.explode(F.json_object_keys(F.col("attributevalues"))).alias("attribute")).distinct()
-    keys.write.json(f"{out_dir}/attributes")
-    return {"units": spark.read.json(f"{out_dir}/organisationUnits").count()}
+    members = loaded.select(F.explode("groups").alias("g"), F.col("uid").alias("unit")).select(F.col("g.uid").alias("group"), "unit")
+    members.distinct().write.json(f"{out_dir}/organisationUnitGroupMembers")
+    return {"units": loaded.count(), **{r["kind"]: r["count"] for r in documents.groupBy("kind").count().collect()}}
+
+
+def org_unit_metadata_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Levels, groups and attribute definitions as documents in the destination's metadata shape."""
+    return MD.metadata_documents(read_table(spark, base_dir, "definitions"))
+
+
+ORG_UNIT_METADATA_EXPORTS_SQL = """
+SELECT kind, uid AS id, json_merge_patch(json_object('id', uid, 'name', name), json_object('code', nullif(code, '')), CASE kind
+    WHEN 'level' THEN json_object('level', level)
+    WHEN 'group' THEN json_object('shortName', shortname)
+    ELSE json_object('shortName', shortname, 'valueType', nullif(valuetype, ''), 'mandatory', mandatory, 'unique', isunique,
+      'organisationUnitAttribute', CASE WHEN organisationunitattribute THEN true END) END)::VARCHAR AS document
+FROM definitions WHERE kind IN ('level', 'group', 'attribute')
+"""

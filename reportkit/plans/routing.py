@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.operators import routing as R
+from reportkit.operators.maintenance import purge_partitions
 from reportkit.sources.tables import read_table
 
 
@@ -30,6 +31,15 @@ def purge_rows(spark: SparkSession, base_dir: str, batch_ids: tuple[str, ...] =
 PURGE_ROWS_SQL = "SELECT id, batchid FROM requests WHERE batchid IS NULL OR batchid NOT IN ('B000000', 'B000003')"
 
 
+def run_purge_partitions(spark: SparkSession, table_dir: str, out_dir: str, ids: list[int] = (), batches: list[str] = (), districts: list[str] = ()) -> dict:
+    """Delete requests by id, batch or district from a request table stored by ``_date``.
+
+    Writes the touched dates anew into ``out_dir`` and reports how many requests were removed;
+    :func:`reportkit.operators.maintenance.read_purged` reads what is left.
+    """
+    return purge_partitions(spark.read.parquet(table_dir), "_date", R.requests_of(ids, batches, districts), out_dir)
+
+
 def run_purge_rows(spark: SparkSession, base_dir: str, out_dir: str, batch_ids: list[str]) -> int:
     """Write the remaining requests as a new snapshot and return the number removed."""
     requests = read_table(spark, base_dir, "requests")

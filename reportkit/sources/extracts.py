@@ -10,6 +10,8 @@ not splittable), which matches how extracts are landed: one file per year.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,6 +75,53 @@ INDICATOR_FIELDS = [
 ]
 INDICATOR_ROW = T.StructType([T.StructField(f, T.StringType()) for f in INDICATOR_FIELDS])
 
+# Programme outcome projection rows: every field is text.
+OUTCOME_FIELDS = [
+    "Fiscal_Year",
+    "Programme_Code",
+    "Programme_Name",
+    "Programme_Objective_Code",
+    "Programme_Objective_Name",
+    "Programme_Outcome_Code",
+    "Programme_Outcome_Description",
+    "Programme_Outcome_Indicator_Code",
+    "Programme_Outcome_Indicator_Description",
+    "Target_Y1",
+    "Q2_Actual",
+    "Q2_Reason_For_Variation",
+    "Q4_Actual",
+    "Q4_Reason_For_Variation",
+]
+
+
+def _listing(name: str) -> T.StructType:
+    """Rows of a plain listing of codes."""
+    fields = {f"{name}_ID": T.DoubleType(), f"{name}_Code": T.StringType(), f"{name}_Name": T.StringType(), "Created_Date": T.TimestampType()}
+    return T.StructType([T.StructField(field, kind) for field, kind in fields.items()])
+
+
+#: Rows of each kind of extract. Local governments name their quarter columns with an underscore.
+EXTRACTS = {
+    "central_outturns": OUTTURN_ROW,
+    "local_outturns": T.StructType([T.StructField(re.sub("^(Q[1-4])", r"\1_", f.name), f.dataType) for f in OUTTURN_ROW]),
+    "output_indicators": INDICATOR_ROW,
+    "outcome_indicators": T.StructType([T.StructField(f, T.StringType()) for f in OUTCOME_FIELDS]),
+    "votes": _listing("Vote"),
+    "budget_outputs": _listing("Budget_Output"),
+}
+
+
+def read_extracts(spark: SparkSession, path: str, kind: str, fiscal_year: str | None = None, vote: str | None = None) -> DataFrame:
+    """Rows of the landed responses under ``path`` of one kind in :data:`EXTRACTS`, with or without the data wrapper.
+
+    ``fiscal_year`` and ``vote`` keep the rows of one year or vote, as they are spelt in the extract.
+    """
+    rows = read_extract_responses(spark, path, EXTRACTS[kind])
+    for name, value in (("Fiscal_Year", fiscal_year), ("Vote_Code", vote)):
+        if value is not None:
+            rows = rows.filter(F.col(name) == value)
+    return rows
+
 
 def read_extract_responses(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
     """Rows of every landed response under ``path``, bare lists or ``{"data": {"rows": [...]}}``."""
@@ -86,8 +135,3 @@ def read_extract_responses(spark: SparkSession, path: str, row_schema: T.StructT
 def read_budget_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Outturn rows of every landed response under ``path``, with or without the data wrapper."""
     return read_extract_responses(spark, path, OUTTURN_ROW)
-
-
-def read_indicator_extracts(spark: SparkSession, path: str) -> DataFrame:
-    """Indicator projection rows of every landed response under ``path``."""
-    return read_extract_responses(spark, path, INDICATOR_ROW)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportkit.functions import times
 from reportkit.session import scratch_dir
 
 
@@ -30,4 +31,4 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 
 def utc_date(col: str):
     """UTC calendar date of a timestamp column, used as a partition key."""
-    return F.to_date(F.col(col))
+    return times.utc_date(F.col(col))

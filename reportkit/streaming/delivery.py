@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportkit.functions.times import utc_date
 from reportkit.operators import delivery as D
 from reportkit.operators import intake as I
 from reportkit.operators import ledger as L
@@ -27,7 +28,7 @@ REPLY_STREAM = "submission_id bigint, http_status int, body string, answered_at
 
 
 def _month(time: Column) -> Column:
-    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
+    return F.coalesce(F.year(utc_date(time)) * 100 + F.month(utc_date(time)), F.lit(0))
 
 
 def _not_sent_before(batch: DataFrame, sent_dir: str, batch_id: int) -> DataFrame:

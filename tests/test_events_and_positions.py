@@ -6,6 +6,7 @@ import json
 
 import pytest
 from oracle import data_dir
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reportkit.operators import delivery as D
@@ -14,7 +15,7 @@ from reportkit.operators import orgunits as O
 from reportkit.operators import tracker as T
 from reportkit.operators.joins import bounded_broadcast
 from reportkit.operators.ordering import with_position
-from reportkit.plans import intake, ledger
+from reportkit.plans import budget, intake, ledger
 from reportkit.streaming import jobs
 
 
@@ -65,8 +66,10 @@ def test_colliding_indicator_codes_leave_outturns_alone(spark, scratch):
     mappings = spark.read.parquet(f"{base}/mappings.parquet")
     one = mappings.filter("source_name = 'indicator-feed' AND what = 'de'").limit(1)
     mappings.unionByName(one.withColumns({"code": F.concat(F.lit(" "), F.upper("code")), "id": F.lit(10**9).cast("bigint")})).write.parquet(f"{scratch}/in/mappings.parquet")
-    facts = jobs.stream_extracts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint")
-    assert {r["source"] for r in facts.select("source").distinct().collect()} == {"outturn"}
+    with pytest.raises(StreamingQueryException, match="collide"):
+        jobs.stream_extracts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint")
+    written = spark.read.option("basePath", f"{scratch}/out/facts").parquet(f"{scratch}/out/facts/source=*/batch_id=*")
+    assert written.groupBy("source").count().collect() == [("outturn", budget.budget_outturn_sync(spark, base).count())]
 
 
 def test_more_rules_than_one_projection_holds(spark):

@@ -9,6 +9,7 @@ from oracle import assert_same, data_dir
 
 from reportkit.operators import changes as C
 from reportkit.operators import geo as G
+from reportkit.operators.metadata import metadata_documents
 from reportkit.plans import orgunits as P
 
 CASES = [
@@ -20,6 +21,19 @@ CASES = [
 ]
 
 
+def test_metadata_documents(spark):
+    base = data_dir("odd")
+    assert assert_same(P.org_unit_metadata_exports(spark, base), P.ORG_UNIT_METADATA_EXPORTS_SQL, base, json_cols=("document",)) > 10
+    rows = [("level", "l1", "One", "", "", "", False, False, False, 1), ("attribute", "a1", "é", None, "", "", True, False, True, 0), ("group", "g1", "G", "c", "", "TEXT", True, True, True, 4), ("aggregate", "x", "a.b", "", "", "", False, False, False, 0)]
+    columns = "kind string, uid string, name string, code string, shortname string, valuetype string, isunique boolean, mandatory boolean, organisationunitattribute boolean, level int"
+    found = {r["kind"]: json.loads(r["document"]) for r in metadata_documents(spark.createDataFrame(rows, columns)).collect()}
+    assert found == {
+        "level": {"id": "l1", "name": "One", "level": 1},
+        "attribute": {"id": "a1", "name": "é", "shortName": "", "mandatory": False, "unique": True, "organisationUnitAttribute": True},
+        "group": {"id": "g1", "name": "G", "code": "c", "shortName": ""},
+    }
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql(spark, scale, query, sql):

@@ -120,3 +120,37 @@ def test_projects_are_matched_before_they_are_checked(spark):
     assert all(r.valid for r in DOC.check_documents(DOC.tracker_documents(payloads)).collect())
     broken = payloads.withColumn("enrollment_status", F.lit("GONE"))
     assert {e for r in DOC.check_documents(DOC.tracker_documents(broken)).collect() for e in r.errors} == {"$.enrollments[0].status: enum"}
+
+
+@pytest.mark.parametrize(
+    ("op", "result"),
+    [
+        ({"op": "remove", "path": "/a/-1"}, None),
+        ({"op": "replace", "path": "/a/01", "value": 0}, None),
+        ({"op": "add", "path": "/a/+1", "value": 0}, None),
+        ({"op": "remove", "path": "/a/-"}, None),
+        ({"op": "test", "path": "/a/-1", "value": 2}, None),
+        ({"op": "replace", "path": "", "value": [3]}, [3]),
+        ({"op": "add", "path": "/a/-", "value": 3}, {"a": [1, 2, 3]}),
+        ({"op": "remove", "path": "/a/0"}, {"a": [2]}),
+    ],
+)
+def test_pointers_into_arrays(op, result):
+    if result is None:
+        with pytest.raises(ValueError):
+            C.apply_patch({"a": [1, 2]}, [op])
+    else:
+        assert C.apply_patch({"a": [1, 2]}, [op]) == result
+
+
+def test_patches_of_a_unit_rebuild_its_sendable_fields(spark):
+    base = data_dir("odd")
+    units = spark.read.parquet(f"{base}/org_units.parquet").dropDuplicates(["id"])
+    patches = C.build_patches(units).withColumn("seq", F.lit(0))
+    empty = units.select("id", F.lit("{}").alias("doc"))
+    built = {r["id"]: json.loads(r["document"]) for r in C.apply_patches(empty, patches).collect()}
+    for r in C.unit_documents(units).collect():
+        fields = {k: v for k, v in json.loads(r["doc"]).items() if k not in C.INTERNAL_FIELDS}
+        if not (isinstance(fields["geometry"], dict) and fields["geometry"].get("type")):
+            del fields["geometry"]
+        assert built[r["id"]] == fields
