@@ -37,7 +37,15 @@ def _with_org_units(df: DataFrame, mappings: DataFrame, instance: str) -> DataFr
 def sync_outturns(
     outturns: DataFrame, mappings: DataFrame, combos: DataFrame, instance: str = "planning-hub", separator: str = "", zeros: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Recode and unpivot outturn rows into (facts, rejects).
+    """Recode and unpivot outturn rows into (facts, rejects); see :func:`recode_outturns`."""
+    cells, rejects = recode_outturns(outturns, mappings, combos, instance, separator, zeros)
+    return cells.select(*FACT_COLUMNS), rejects
+
+
+def recode_outturns(
+    outturns: DataFrame, mappings: DataFrame, combos: DataFrame, instance: str = "planning-hub", separator: str = "", zeros: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """(facts with their unrounded ``amount``, rejects) of outturn rows.
 
     A row needs its vote code mapped to an org unit and its item code mapped to
     a data element in ``instance`` (exact codes, lowest id wins), and a
@@ -59,8 +67,23 @@ def sync_outturns(
     cells = explode_outturns(df.filter(F.col("reject_reason").isNull()), ["org_unit", "data_element"], separator, zeros)
     aoc = attach_combos(combos).filter(F.col("family") == "outturn").select("measure", F.col("uid").alias("attribute_option_combo"))
     # At most one row per outturn measure (combo keys are unique): safe to broadcast.
-    facts = cells.join(F.broadcast(aoc), "measure", "left").select(*FACT_COLUMNS)
-    return facts, rejects
+    return cells.join(F.broadcast(aoc), "measure", "left"), rejects
+
+
+def budget_totals(outturns: DataFrame, local_outturns: DataFrame, mappings: DataFrame, combos: DataFrame, instance: str = "planning-hub") -> tuple[DataFrame, DataFrame]:
+    """(totals, rejects) of central and local budget amounts that share unit, element, period and measure.
+
+    The destination keeps one value for each of these, so facts sent one by one would overwrite each other.
+    Rows that are equal in every column are copies and count once. Amounts are summed exactly, in
+    cents; zeros count as cells, nulls don't.
+    """
+    central, local = (
+        recode_outturns(rows.distinct(), mappings, combos, instance, separator, zeros=True) for rows, separator in ((outturns, ""), (local_outturns, "_"))
+    )
+    columns = ["org_unit", "data_element", "period", "measure", "attribute_option_combo"]
+    cells = central[0].unionByName(local[0]).select(*columns, F.col("amount").cast("decimal(20,2)").alias("amount"))
+    totals = cells.groupBy(*columns).agg(F.sum("amount").cast("decimal(38,2)").alias("total"), F.count("*").alias("cells"))
+    return totals, central[1].unionByName(local[1], allowMissingColumns=True)
 
 
 def sync_indicators(indicators: DataFrame, mappings: DataFrame, combos: DataFrame, instance: str = "planning-hub", source: str = "indicator-feed") -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reportkit.operators import budget as B
 from reportkit.operators import mapping as M
 from reportkit.operators.joins import bounded_broadcast
+from reportkit.operators.sync import budget_totals as totals_of_outturns
 from reportkit.operators.sync import sync_indicators, sync_outturns, to_value_requests
 from reportkit.sources.tables import read_table
 
@@ -263,6 +264,39 @@ LOCAL_OUTTURN_SYNC_SQL = re.sub(
 )
 
 
+def _all_outturns(spark: SparkSession, base_dir: str) -> list[DataFrame]:
+    return [read_table(spark, base_dir, name) for name in ("outturns", "local_outturns", "mappings", "combos")]
+
+
+def budget_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Central and local budget amounts summed where they share unit, item, period and measure."""
+    return totals_of_outturns(*_all_outturns(spark, base_dir))[0]
+
+
+def run_budget_totals(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Write the totals, and the rows left out with the reason, under ``out_dir``."""
+    for name, rows in zip(("totals", "rejects"), totals_of_outturns(*_all_outturns(spark, base_dir))):
+        rows.write.parquet(f"{out_dir}/{name}")
+    return {name: spark.read.parquet(f"{out_dir}/{name}").count() for name in ("totals", "rejects")}
+
+
+_CELL_SQL = "SELECT org_unit, data_element, period, measure, attribute_option_combo, amount::DECIMAL(20, 2) AS amount FROM ({facts})"
+
+
+def _amount_sql(facts: str, table: str) -> str:
+    """The facts of one table with unrounded amounts, zeros included and copies counted once."""
+    return _CELL_SQL.format(facts=facts.replace(_ROUND.format(x="amount") + " AS value", "amount").replace(" AND c.amount <> 0", "").replace(f"FROM {table}", f"FROM (SELECT DISTINCT * FROM {table})"))
+
+
+BUDGET_TOTALS_SQL = (
+    "SELECT org_unit, data_element, period, measure, attribute_option_combo, sum(amount)::DECIMAL(38, 2) AS total, count(*) AS cells FROM ("
+    + _amount_sql(BUDGET_OUTTURN_SYNC_SQL, "outturns")
+    + " UNION ALL "
+    + _amount_sql(LOCAL_OUTTURN_SYNC_SQL, "local_outturns")
+    + ") GROUP BY ALL"
+)
+
+
 def indicator_sync(spark: SparkSession, base_dir: str, instance: str = "planning-hub", source: str = "indicator-feed") -> DataFrame:
     """Data values and variance comments of every mappable indicator row.
 
