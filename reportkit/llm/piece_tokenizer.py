@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import ahocorasick
@@ -84,17 +85,30 @@ class PieceTokenizer:
         self.older: dict[str, tuple[int, str, str]] = {}
 
     def merged(self, text: str) -> list[str]:
-        """Replay the merges on a short text: best score first, then leftmost."""
-        parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                piece = self.ids.get(parts[i] + parts[i + 1])
-                if piece is not None and (best is None or self.scores[piece] > best):
-                    best, at = self.scores[piece], i
-            if at < 0:
-                return parts
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        """Replay the merges on a text: best score first, then leftmost."""
+        parts, n = list(text), len(text)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        waiting: list[tuple[float, int, str]] = []
+
+        def offer(i: int) -> None:
+            """Put the part at i and the one after it in line, if they make a piece."""
+            if i >= 0 and after[i] < n:
+                piece = self.ids.get(joined := parts[i] + parts[after[i]])
+                if piece is not None:
+                    heappush(waiting, (-self.scores[piece], i, joined))
+
+        for i in range(n):
+            offer(i)
+        while waiting:
+            _, i, joined = heappop(waiting)
+            # A part that has been merged since is empty or longer, so its old entries don't fit.
+            if parts[i] and (j := after[i]) < n and parts[i] + parts[j] == joined:
+                parts[i], parts[j], after[i] = joined, "", after[j]
+                if after[i] < n:
+                    before[after[i]] = i
+                offer(before[i])
+                offer(i)
+        return [part for part in parts if part]
 
     def survives(self, text: str, parts: tuple[str, ...]) -> bool:
         return tuple(self.merged(text)) == parts

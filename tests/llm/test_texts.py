@@ -98,14 +98,14 @@ def test_tokens_equal_the_library(spark, model_file):
 
     library, own = sentencepiece.SentencePieceProcessor(model_file=model_file), PieceTokenizer(read_vocabulary(model_file))
     rnd = random.Random(3)
-    texts = ["", " ", "\n", "a  b   c", "▁▁x", "日本 😀 x", "\x00", "a" * 3000, "x" + " " * 70 + "y", "<s> <unk> <0x0A>", "é́", "\r\n\t", "unbelievable pretokenization"]
+    texts = ["", " ", "\n", "a  b   c", "▁▁x", "日本 😀 x", "\x00", "a" * 3000, "x" + " " * 70 + "y", "  " + "QWxsIHdvcmRz/" * 10_000, "<s> <unk> <0x0A>", "é́", "\r\n\t", "unbelievable pretokenization"]
     texts += ["".join(rnd.choice("abcdeghinorst  \n▁.,éñ中😀") for _ in range(rnd.randint(1, 80))) for _ in range(800)]
     for text in texts:
         ids = library.encode(text)
         assert own.encode(text) == ids and own.decode(ids) == library.decode(ids)
-    found = {r["doc_id"]: r for r in encode_texts(_table(spark, [*texts[:13], None]), model_file).collect()}
-    assert all(found[i]["ids"] == ",".join(map(str, library.encode(t))) and found[i]["decoded"] == library.decode(library.encode(t)) for i, t in enumerate(texts[:13]))
-    assert (found[13]["n_tokens"], found[13]["ids"], found[13]["decoded"]) == (0, "", "")
+    found = {r["doc_id"]: r for r in encode_texts(_table(spark, [*texts[:14], None]), model_file).collect()}
+    assert all(found[i]["ids"] == ",".join(map(str, library.encode(t))) and found[i]["decoded"] == library.decode(library.encode(t)) for i, t in enumerate(texts[:14]))
+    assert (found[14]["n_tokens"], found[14]["ids"], found[14]["decoded"]) == (0, "", "")
 
 
 def test_common_subsequence():
