@@ -9,8 +9,9 @@ lengths of the lists.
 
 Lists of rare shingles are short, and all their pairs are candidates. A frequent shingle comes so
 early only in sets that are copies of each other nearly throughout. Their lists first link every set
-to one of the list, and only sets that are still apart afterwards are compared pair by pair. Equal
-sets count as one. All candidates are compared by their whole sets.
+to one of the list, and only sets that are still apart afterwards are compared pair by pair, as far as
+their sizes and the shingle's place in them allow a link. Equal sets count as one. All candidates are
+compared by their whole sets.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.llm.components import components, saved
@@ -35,6 +36,8 @@ SHINGLE = 5
 SHARED, OF = 4, 5
 #: A shingle in so many sets counts as frequent; the lists of all others are shorter.
 FREQUENT = 16
+#: Lists of so many sets are never compared pair by pair at first, also those of shingles not known as frequent.
+LONG_LIST = 4 * FREQUENT
 #: The tasks get at most so many frequent shingles, the most frequent ones. Which they get changes
 #: how much is compared, never what is found.
 RANKED_SHINGLES = 1_000_000
@@ -225,6 +228,9 @@ def _candidates(texts: DataFrame, ranges: int, frequent: tuple[np.ndarray, np.nd
     def pairs(table: pa.Table) -> pa.Table:
         keys, ids = unpack(table["keys"], np.uint64), unpack(table["sets"], np.int64)
         sizes, reach, long = unpack(table["sizes"], np.int32), unpack(table["reach"], np.int32), unpack(table["long"], np.bool_)
+        # Whatever the tasks knew of its frequency, a list of this length is compared like those of frequent shingles.
+        _, list_of, lengths = np.unique(keys, return_inverse=True, return_counts=True)
+        long |= lengths[list_of] >= LONG_LIST
         short = np.flatnonzero(~long)
         order = short[np.lexsort((ids[short], keys[short]))]
         key, found_a, found_b = keys[order], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -251,6 +257,17 @@ def _may_link(size_a, size_b, reach_a, reach_b):
     return ((SHARED + OF) * reach_a >= needed) & ((SHARED + OF) * reach_b >= needed) & (OF * size_a >= SHARED * size_b) & (OF * size_b >= SHARED * size_a)
 
 
+def _partner_sizes(size: Column, reach: Column) -> tuple[Column, Column]:
+    """The smallest and the largest set that an entry of a list can be linked with, by the bounds of `_may_link`."""
+    largest = F.least(size * OF / SHARED, (reach * (SHARED + OF) - size * SHARED) / SHARED)
+    return F.ceil(size * SHARED / OF), F.floor(largest)
+
+
+def _size_class(size: Column) -> Column:
+    """Classes of sizes that differ by a twentieth."""
+    return F.floor(F.log(size.cast("double")) * 20)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of some pairs of sets, those that are linked."""
     sides = [sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in ("a", "b")]
@@ -307,9 +324,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     lists = grouped(entries.select("key", F.col("set_id").alias("a"), "size", "reach"), "a")
     mixed = lists.groupBy("key").agg(F.min("a_group").alias("low"), F.max("a_group").alias("high")).where("low <> high").select("key")
     lists = saved(lists.join(mixed, "key", "left_semi"), folder)
-    x, y = lists.alias("x"), lists.alias("y")
+    # Entries meet by the size class of the partner, so those that can't be linked are never paired.
+    low, high = _partner_sizes(F.col("size"), F.col("reach"))
+    x = lists.where(low <= high).withColumn("size_class", F.explode(F.sequence(_size_class(low), _size_class(high)))).alias("x")
+    y = lists.withColumn("size_class", _size_class(F.col("size"))).alias("y")
     possible = _may_link(F.col("x.size"), F.col("y.size"), F.col("x.reach"), F.col("y.reach"))
-    crossing = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.a") < F.col("y.a")) & (F.col("x.a_group") != F.col("y.a_group")) & possible)
+    crossing = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.size_class") == F.col("y.size_class")) & (F.col("x.a") < F.col("y.a")) & (F.col("x.a_group") != F.col("y.a_group")) & possible)
     rest = _linked(apart.unionByName(crossing.select("x.a", F.col("y.a").alias("b"))).distinct(), sets)
     second = components(grouped(grouped(rest, "a"), "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b")), folder)
 

@@ -89,6 +89,15 @@ def test_near_duplicates(docs, rows):
     assert sum(a != c for a, _, c in want) > 30
 
 
+def test_pages_that_share_a_template_are_not_compared_in_pairs(spark):
+    # Made-up pages: most of the words are the template's, and a few pairs are near copies besides.
+    template = " ".join(f"t{i}" for i in range(88))
+    own = lambda i: " ".join(f"p{i}w{k}" for k in range(16))
+    pages = [(i, f"{own(i)} {template}") for i in range(12_000)] + [(50_000 + i, f"{own(i)} {template} more") for i in range(0, 12_000, 1000)]
+    found = {r["doc_id"]: r["component_id"] for r in group_near_duplicates(spark.createDataFrame(pages, "doc_id long, text string").repartition(8)).collect()}
+    assert all(c == (i - 50_000 if i >= 50_000 else i) for i, c in found.items()) and len(found) == len(pages)
+
+
 def test_one_near_duplicate_of_each_group_stays(docs, rows):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
