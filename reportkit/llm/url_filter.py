@@ -38,7 +38,9 @@ SITE_RULES = (
     Rule("com", "/fr/", "allow"),
     Rule("com", "/de/", "block"),
 )
-#: Words in a host name that mark a site as not worth reading where no rule fits.
+#: What parts the words of a host name, besides dots.
+PARTS = str.maketrans("-_:", "...")
+#: Words of a host name that mark a site as not worth reading where no rule fits.
 UNWANTED_HOSTS = ("casino", "gambling", "malware", "phishing", "pills", "porn", "spam", "viagra")
 
 
@@ -97,19 +99,20 @@ class Automaton:
 
 def _judge(rules: tuple[Rule, ...], unwanted: tuple[str, ...]):
     ranked = sorted(rules, key=lambda r: (-len(r.name), r.name))
-    globs = [g for r in ranked for g in (f"{r.host}{r.path}**", f"*.{r.host}{r.path}**")] + [g for w in unwanted for g in (f"*{w}*", f"*{w}*/**")]
+    globs = [g for r in ranked for g in (f"{r.host}{r.path}**", f"*.{r.host}{r.path}**")]
     names = np.array([*(r.name for r in ranked), None], dtype=object)
     verdicts = np.array([*(r.verdict for r in ranked), ""], dtype=object)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Automaton(globs)
+        automaton, words = Automaton(globs), Automaton([f"*.{w}.*" for w in unwanted])
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(start, BATCH)
                 found = automaton.matches([(h + p).encode() for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())])
-                fits = found[:, : 2 * len(ranked)].reshape(len(found), len(ranked), 2).any(axis=2)
+                fits = found.reshape(len(found), len(ranked), 2).any(axis=2)
                 best = np.where(fits.any(axis=1), fits.argmax(axis=1), len(ranked)) if ranked else np.zeros(len(found), dtype=np.int64)
-                own = np.where(found[:, 2 * len(ranked) :].any(axis=1), "block", "allow")
+                parted = [f".{host.translate(PARTS)}.".encode() for host in batch.column("host").to_pylist()]
+                own = np.where(words.matches(parted).any(axis=1), "block", "allow")
                 verdict = np.where(best < len(ranked), verdicts[best], own)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names[best], pa.string()), pa.array(verdict, pa.string())], [*batch.schema.names, "rule", "verdict"])
 
@@ -121,9 +124,9 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES, unwanted
 
     Takes `page_id` and `url`; other columns are ignored. Returns one row per input row: `page_id`,
     `host` (lower case), `path`, `rule` (the longest rule that fits, else null) and `verdict`. Of
-    rules of equal length the first by name wins. Where no rule fits, a host whose name holds an
-    unwanted word is blocked and every other URL allowed. A null URL, or one without ``://``, has
-    an empty host and path. Rules hold plain text, in which ``*`` is a wildcard.
+    rules of equal length the first by name wins. Where no rule fits, a host is blocked when one of
+    the words between its dots and hyphens is unwanted, and every other URL is allowed. A null URL, or
+    one without ``://``, has an empty host and path. Rules hold plain text, in which ``*`` is a wildcard.
     """
     upper, part = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"(?s)^.*?://([^/?#]*)([^?#]*)"
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))

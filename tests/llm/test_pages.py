@@ -65,6 +65,9 @@ def test_url_verdicts(spark):
         ("badexample.org", "/es/", "org/", "allow"), ("x.com", "/a.org/", None, "allow"), ("spam.net", "/x", None, "block"),
         ("fr.com", "/fr/", "com/fr/", "allow"), ("", "", None, "allow"), ("b.org", "/ü", "org/", "allow"),
     ]
+    hosts = {"pillsbury.net": "allow", "cheap-pills.net:80": "block", "pills": "block", "a.PILLS.net": "block", "spammer.net": "allow"}
+    judged = filter_urls(spark.createDataFrame([(i, f"http://{h}/spam") for i, h in enumerate(hosts)], "page_id long, url string")).orderBy("page_id").collect()
+    assert [r["verdict"] for r in judged] == list(hosts.values())
     assert filter_urls(spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string"), (Rule("b", "/c", "block"),), ()).first()["verdict"] == "block"
 
 
