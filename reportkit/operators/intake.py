@@ -81,9 +81,9 @@ def render_values(submissions: DataFrame) -> DataFrame:
     return explode_values(with_values).select("submission_id", "code", "json_type", "value")
 
 
-def recode_values(values: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default") -> tuple[DataFrame, DataFrame]:
-    """(mapped, unmapped) data value rows; keys equal to a scope's code recode, highest id wins."""
-    lookup = report_code_lookup(mappings, source, instance).withColumnRenamed("code", "_code")
+def recode_values(values: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default", key: str = "code") -> tuple[DataFrame, DataFrame]:
+    """(mapped, unmapped) data value rows; keys equal to a scope's code (or the column ``key``) recode, highest id wins."""
+    lookup = report_code_lookup(mappings, source, instance, key).withColumnRenamed("code", "_code")
     joined = values.join(bounded_broadcast(lookup), values["code"] == F.col("_code"), "left").drop("_code")
     mapped = joined.filter(F.col("mapping_id").isNotNull())
     unmapped = joined.filter(F.col("mapping_id").isNull()).drop("mapping_id", "data_element", "category_option_combo").withColumn(
@@ -95,30 +95,30 @@ def recode_values(values: DataFrame, mappings: DataFrame, source: str = "default
 INTAKE_COLUMNS = ["submission_id", "code", "org_unit", "period", "data_set", "data_element", "category_option_combo", "value"]
 
 
-def accepted_values(submissions: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default") -> tuple[DataFrame, DataFrame]:
+def accepted_values(submissions: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default", key: str = "code") -> tuple[DataFrame, DataFrame]:
     """(accepted data values, unmapped keys) of valid submissions recoded in a scope."""
-    return accepted_values_of(valid_submissions(submissions), mappings, source, instance)
+    return accepted_values_of(valid_submissions(submissions), mappings, source, instance, key)
 
 
-def accepted_values_of(valid: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default") -> tuple[DataFrame, DataFrame]:
+def accepted_values_of(valid: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default", key: str = "code") -> tuple[DataFrame, DataFrame]:
     """:func:`accepted_values` of submissions that are parsed already (rows of :func:`valid_submissions`)."""
-    mapped, unmapped = recode_values(explode_values(valid), mappings, source, instance)
+    mapped, unmapped = recode_values(explode_values(valid), mappings, source, instance, key)
     return mapped.select(*INTAKE_COLUMNS), unmapped
 
 
-def submissions_to_values(submissions: DataFrame, mappings: DataFrame, source: str, instance: str) -> tuple[DataFrame, DataFrame]:
+def submissions_to_values(submissions: DataFrame, mappings: DataFrame, source: str, instance: str, key: str = "code") -> tuple[DataFrame, DataFrame]:
     """Recode every well-formed body's data values in a scope, valid or not; returns (rows, rejects)."""
     parsed = parse_submissions(submissions).filter(F.col("well_formed"))
     with_values = parsed.select("submission_id", data_values(F.col("doc")).alias("values")).filter(F.col("values").isNotNull())
-    mapped, unmapped = recode_values(explode_values(with_values), mappings, source, instance)
+    mapped, unmapped = recode_values(explode_values(with_values), mappings, source, instance, key)
     return mapped.select("submission_id", "code", "data_element", "category_option_combo", "value"), unmapped.select("submission_id", "code", "value", "reason")
 
 
-def map_codes(submissions: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default") -> DataFrame:
+def map_codes(submissions: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default", key: str = "code") -> DataFrame:
     """Each distinct dataValues key with its default-scope mapping, hits and misses."""
     parsed = parse_submissions(submissions).filter(F.col("well_formed"))
     keys = parsed.select(F.explode(F.map_keys(data_values(F.col("doc")))).alias("code")).distinct()
-    lookup = report_code_lookup(mappings, source, instance).withColumnRenamed("code", "_code")
+    lookup = report_code_lookup(mappings, source, instance, key).withColumnRenamed("code", "_code")
     joined = keys.join(bounded_broadcast(lookup), keys["code"] == F.col("_code"), "left")
     return joined.select("code", F.col("mapping_id").isNotNull().alias("matched"), "mapping_id", "data_element", "category_option_combo")
 
@@ -168,10 +168,10 @@ def value_set_payload() -> Column:
     )
 
 
-def unmapped_codes(submissions: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default") -> DataFrame:
+def unmapped_codes(submissions: DataFrame, mappings: DataFrame, source: str = "default", instance: str = "default", key: str = "code") -> DataFrame:
     """Keys of valid reports that no mapping in the scope recodes, with submissions and sources."""
     values = valid_submissions(submissions).select("submission_id", "source_app", F.explode(F.map_keys("values")).alias("code"))
-    lookup = report_code_lookup(mappings, source, instance).select(F.col("code"))
+    lookup = report_code_lookup(mappings, source, instance, key).select(F.col("code"))
     misses = values.join(bounded_broadcast(lookup), "code", "left_anti")
     return misses.groupBy("code").agg(
         F.countDistinct("submission_id").alias("submissions"), F.sort_array(F.collect_set("source_app")).alias("sources")

@@ -56,13 +56,15 @@ def element_lookup(mappings: DataFrame, instance: str = "planning-hub") -> DataF
     return winners(m, "code", ["dataelement"], "min").withColumnRenamed("dataelement", "data_element")
 
 
-def report_code_lookup(mappings: DataFrame, source: str = "default", instance: str = "default") -> DataFrame:
+def report_code_lookup(mappings: DataFrame, source: str = "default", instance: str = "default", key: str = "code") -> DataFrame:
     """code -> (mapping_id, data_element, category_option_combo) in a report scope, highest id winning.
 
     ``what`` and ``dataset`` are not consulted: any mapping in the scope recodes
-    a report key whose text equals its code exactly.
+    a report key whose text equals its code exactly. ``key`` names the column that report keys are
+    compared with: ``code``, or ``dataelement`` where reports name elements by the destination's
+    uids, or ``name``. The result calls it ``code`` in any case.
     """
-    m = scoped(mappings, source=source, instance=instance)
+    m = scoped(mappings, source=source, instance=instance).withColumn("code", F.col(key))
     return winners(m, "code", ["dataelement", "category_option_combo"], "max").withColumnRenamed("dataelement", "data_element")
 
 

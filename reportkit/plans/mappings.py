@@ -11,6 +11,7 @@ from reportkit.operators.ordering import with_position
 from reportkit.session import scratch_dir
 from reportkit.sources import mapping_files as MF
 from reportkit.sources.tables import read_table
+from reportkit.sources.workbooks import parse_workbooks
 
 
 def export_mappings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,6 +33,17 @@ def run_export_mappings(spark: SparkSession, base_dir: str, path: str) -> None:
     MF.write_mapping_csv(MF.export_rows(read_table(spark, base_dir, "mappings").orderBy("id")).coalesce(1), path)
 
 
+def uploaded_mappings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mapping rows of the workbooks that users uploaded, with document, row number and, for a file that can't be read, the error.
+
+    Uploads are kept among the stored documents as base64 text; copies of one document count once.
+    """
+    documents = read_table(spark, base_dir, "stored_documents").filter(F.col("contract") == "mapping_workbook").dropDuplicates(["document_id"])
+    files = documents.select(F.col("document_id").cast("string").alias("path"), F.try_to_binary("body", F.lit("base64")).alias("content"))
+    rows = parse_workbooks(files)
+    return rows.select(F.col("workbook").cast("bigint").alias("document_id"), *[c for c in rows.columns if c != "workbook"])
+
+
 IMPORT_COLUMNS = ["code", "source_name", "instance_name", "what", "name", "dataset", "dataelement", "category_option_combo", "source_orgunit", "dest_orgunit"]
 
 

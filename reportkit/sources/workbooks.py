@@ -1,11 +1,12 @@
 """Mapping workbooks (.xlsx): first sheet, columns located by header name.
 
-Workbooks are read as binary files, one row per workbook, and each task
+Workbooks come as files of a folder or as a column of bytes, one row per workbook, and each task
 unpacks its workbooks with the standard library (an .xlsx file is a zip of
 XML parts): shared and inline strings, sparse cells and short rows are
 handled. Headers match after trimming and lower-casing, in any order; absent
 columns read as ''; a blank category option combo reads as NULL; both
-org-unit columns are read.
+org-unit columns are read. A workbook that can't be read gives one row with
+nothing but its name and the ``error``, so it never stops the others.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import io
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -28,8 +30,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL = re.compile(r"^([A-Z]+)([0-9]+)$")
+#: What a file that is no workbook, or a damaged one, raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, IndexError, ValueError, AttributeError, StopIteration, EOFError)
 OUTPUT_COLUMNS = [("dest_orgunit" if c == "destination_orgunit" else c) for c in FILE_COLUMNS]
-SCHEMA = ", ".join(f"{c} string" for c in OUTPUT_COLUMNS) + ", workbook string, row_number int"
+SCHEMA = ", ".join(f"{c} string" for c in OUTPUT_COLUMNS) + ", workbook string, row_number int, error string"
 
 
 def _column_index(letters: str) -> int:
@@ -104,12 +108,21 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         records = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            for rec in mapping_rows(first_sheet_rows(bytes(content))):
-                records.append((*rec[:-1], path, rec[-1]))
-        yield pd.DataFrame(records, columns=[*OUTPUT_COLUMNS, "workbook", "row_number"]).astype({"row_number": "Int32"})
+            try:
+                found = mapping_rows(first_sheet_rows(bytes(content or b"")))
+            except UNREADABLE as e:
+                records.append((*[None] * len(OUTPUT_COLUMNS), path, None, f"{type(e).__name__}: {e}"))
+                continue
+            records += [(*rec[:-1], path, rec[-1], None) for rec in found]
+        yield pd.DataFrame(records, columns=[*OUTPUT_COLUMNS, "workbook", "row_number", "error"]).astype({"row_number": "Int32"})
+
+
+def parse_workbooks(files: DataFrame) -> DataFrame:
+    """Mapping rows of workbooks given by ``path``, a name of any kind, and ``content``, the file's bytes."""
+    return files.select("path", "content").mapInPandas(_parse, SCHEMA)
 
 
 def read_mapping_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """Mapping rows of every .xlsx workbook under ``path`` (first sheet each)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
-    return files.select("path", "content").mapInPandas(_parse, SCHEMA)
+    return parse_workbooks(files)
