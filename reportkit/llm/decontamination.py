@@ -4,8 +4,9 @@ Documents are cut into short passages. Their TF-IDF vectors are taken over the w
 benchmark, since no other word can make a passage like an item, and reduced to a latent space by a
 randomised singular value decomposition: every task multiplies its passages with the same random
 matrix and back, Spark adds up the products, and an orthogonal basis of the sum spans the space.
-Passages near an item there are candidates, and so are those that share a run of words with it. The longest common subsequence of words then tells how
-much of the item a candidate really holds, and a reworded item must have its answer there too.
+Passages near an item there are candidates, and so are those that share a run of words with it. The
+longest common subsequence of words then tells how much of the item a candidate really holds, and a
+reworded item must have its answer there too.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ COPIED, REWORDED = 0.8, 0.6
 ANSWER = 0.2
 #: Shorter items are found only where they stand word for word; it is also the length of a shared run.
 LEAST_WORDS = 8
-#: Items searched for at a time; it bounds what every task gets.
-BLOCK_ITEMS = 2000
+#: Items searched for in one pass over the documents; it bounds what every task gets.
+BLOCK_ITEMS = 20_000
+#: Queries compared with a batch of passages at a time.
+BLOCK_QUERIES = 1000
 
 _TOKENS = "doc_id long, version long, n_words long, positions binary, terms binary"
 _LEAKS = "doc_id long, item_id long, version long, similarity double, shared double, first_word long, last_word long"
@@ -249,11 +252,22 @@ def _shared_runs(runs: tuple[np.ndarray, np.ndarray], length: int, term: np.ndar
     return np.repeat(begin, counts), runs[1][np.repeat(low, counts) + nth]
 
 
-def _search(held):
+def _near(pairs: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of passages and queries with a cosine of at least NEAR."""
+    at, query = [], []
+    for start in range(0, queries.shape[1], BLOCK_QUERIES):
+        a, q = np.nonzero(pairs @ queries[:, start : start + BLOCK_QUERIES] >= NEAR)
+        at.append(a)
+        query.append(q + start)
+    return np.concatenate(at), np.concatenate(query)
+
+
+def _search(spark: SparkSession, space: np.ndarray, items: Items):
+    queries, item_of = _find(space, items)
+    held = spark.sparkContext.broadcast((space, items, queries, item_of, _item_runs(items, item_of)))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, items = held.value
-        queries, item_of = _find(space, items)
-        runs = _item_runs(items, item_of)
+        space, items, queries, item_of, runs = held.value
         long = np.array([len(items.terms[i]) >= LEAST_WORDS for i in item_of])
         weighty = space.any(axis=1)
         for batch in _slices(batches):
@@ -264,9 +278,10 @@ def _search(held):
                 start = np.flatnonzero(np.diff(passage[used], prepend=-1))
                 sums[passage[used][start]] = _sums(space, term[used], start)
             pairs = sums[:-1] + sums[1:]
-            norms = np.maximum(np.linalg.norm(pairs, axis=1), 1e-9)
-            cosine = pairs @ queries / norms[:, None]
-            at, query = np.nonzero((cosine >= NEAR) & long)
+            pairs /= np.maximum(np.linalg.norm(pairs, axis=1, keepdims=True), 1e-9)
+            cosine = lambda p, q: float(pairs[p] @ queries[:, q])
+            at, query = _near(pairs, queries)
+            at, query = at[long[query]], query[long[query]]
             leaks: dict[tuple[int, int], tuple] = {}
             cuts = np.searchsorted(passage, first)
             places = np.frombuffer(b"".join(batch.column("positions").to_pylist()), dtype=np.int32)
@@ -278,7 +293,7 @@ def _search(held):
                     at, query = pairs_of // len(item_of), pairs_of % len(item_of)
                     continue
                 for word, q in zip(words.tolist(), queries_of.tolist()):
-                    found = (1.0, float(cosine[passage[word], q]), int(places[word]), int(places[word]) + length - 1)
+                    found = (1.0, cosine(passage[word], q), int(places[word]), int(places[word]) + length - 1)
                     key = int(rows_of[word]), int(item_of[q])
                     leaks[key] = max(leaks.get(key, found), found)
             for row, p, q in zip((np.searchsorted(first, at, side="right") - 1).tolist(), at.tolist(), query.tolist()):
@@ -290,7 +305,7 @@ def _search(held):
                 shared = common_subsequence(terms, near) / reach
                 answer = items.answers[item]
                 if shared >= COPIED or shared >= REWORDED and common_subsequence(answer, near) >= COPIED * len(answer):
-                    found = (shared, float(cosine[p, q]), int(own[low]), int(own[high - 1]))
+                    found = (shared, cosine(p, q), int(own[low]), int(own[high - 1]))
                     leaks[row, item] = max(leaks.get((row, item), found), found)
             docs, versions = batch.column("doc_id").to_pylist(), batch.column("version").to_pylist()
             rows = [(docs[r], items.ids[i], versions[r], cos, shared, a, b) for (r, i), (shared, cos, a, b) in leaks.items()]
@@ -328,7 +343,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             continue
         tokens = saved(texts.mapInArrow(_tokens(known.words), _TOKENS), folder)
         space = _latent_space(tokens, known, _weights(tokens, known))
-        found.append(tokens.mapInArrow(_search(spark.sparkContext.broadcast((space, known))), _LEAKS))
+        found.append(tokens.mapInArrow(_search(spark, space, known), _LEAKS))
     if not found:
         return spark.createDataFrame([], _LEAKS)
     leaks = found[0]
