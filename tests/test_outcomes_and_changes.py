@@ -154,3 +154,11 @@ def test_patches_of_a_unit_rebuild_its_sendable_fields(spark):
         if not (isinstance(fields["geometry"], dict) and fields["geometry"].get("type")):
             del fields["geometry"]
         assert built[r["id"]] == fields
+
+
+def test_catching_up_broadcasts_no_growing_table(spark, scratch):
+    subs, maps, log, replies = (spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet") for name in ("submissions", "mappings", "delivery_log", "destination_replies"))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in DP.catch_up(subs, maps, log, replies, "2025-10-01T00:00:00Z", "2026-07-01T00:00:00Z", f"{scratch}/plan")]
+    outbox = spark.read.schema("submission_id long, destination string, payload string, payload_key string").json(f"{scratch}/plan")
+    plans.append(DP.D.answered(outbox, replies)._jdf.queryExecution().executedPlan().toString())
+    assert not any("Broadcast" in plan for plan in plans) and "SortMergeJoin" in plans[-1]
