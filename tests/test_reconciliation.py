@@ -98,3 +98,10 @@ def test_budget_rows_left_out_have_a_reason(spark, scratch):
     counts = budget.run_budget_totals(spark, data_dir("odd"), scratch)
     reasons = {r[0] for r in spark.read.parquet(f"{scratch}/rejects").select("reject_reason").distinct().collect()}
     assert counts["totals"] > 0 and reasons <= {"unmapped_vote", "unmapped_item", "bad_fiscal_year"} and reasons
+
+
+def test_current_numbers_are_moved_before_they_are_sorted(spark):
+    subs, maps = (spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet") for name in ("submissions", "mappings"))
+    plan = R.current_numbers(subs, maps)._jdf.queryExecution().executedPlan().toString()
+    # The plan is printed from the result down to the tables.
+    assert plan.index("partial_max_by") < plan.index("hashpartitioning(org_unit")
