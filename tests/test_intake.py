@@ -126,3 +126,10 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert rows(I.accepted_values(subs, maps)[0]) == rows(I.accepted_values(subs.repartition(7), maps.repartition(3))[0])
     assert rows(sync_outturns(outturns, maps, combos)[0]) == rows(sync_outturns(outturns.repartition(5), maps, combos)[0])
     assert rows(L.submission_state(log)) == rows(L.submission_state(log.repartition(6).sortWithinPartitions("event_time", ascending=False)))
+
+
+def test_a_task_has_a_bounded_number_of_reports(spark, monkeypatch):
+    monkeypatch.setattr(S, "REPORTS_PER_TASK", 10)
+    reports = spark.range(400).selectExpr("id % 390 AS submission_id", "'{}' AS body")
+    distinct = S.distinct_submissions(reports)
+    assert distinct.count() == 390 and distinct.rdd.getNumPartitions() == 40
