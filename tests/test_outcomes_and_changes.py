@@ -162,3 +162,13 @@ def test_catching_up_broadcasts_no_growing_table(spark, scratch):
     outbox = spark.read.schema("submission_id long, destination string, payload string, payload_key string").json(f"{scratch}/plan")
     plans.append(DP.D.answered(outbox, replies)._jdf.queryExecution().executedPlan().toString())
     assert not any("Broadcast" in plan for plan in plans) and "SortMergeJoin" in plans[-1]
+
+
+def test_replies_are_dealt_out_before_they_are_sorted(spark):
+    # Payloads and replies are made up for the test.
+    outbox = spark.createDataFrame([(1, "d", "{}", "a"), (2, "d", "{}", "b"), (3, "d", "{}", "c")], "submission_id long, destination string, payload string, payload_key string")
+    replies = spark.createDataFrame([(1, 500, "x"), (1, 200, '{"status": "OK"}'), (2, None, None), (3, 409, "y")], "submission_id long, http_status int, body string")
+    outcomes = D.answered(outbox, replies)
+    assert sorted((r.submission_id, r.delivered, r.http_status) for r in outcomes.collect()) == [(1, True, 200), (2, False, None), (3, False, 409)]
+    reading = outcomes._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+    assert "http_status" in reading and "Sort" not in reading
